@@ -1,0 +1,374 @@
+"""Reference SQL (DuckDB dialect) stating what the named queries return.
+
+Each constant is an independent statement of one query over the same tables,
+registered as views under their names.  Tests run them with DuckDB and compare
+the rows with the Spark results.  The neighbour rule is written as a
+self-join on positions below the next occurrence of the same term, which is
+independent of the array slicing the Spark plan uses.
+"""
+
+from __future__ import annotations
+
+from linestats.functions.numbers import _nd_digit_table
+
+# --------------------------------------------------------------- fragments
+
+_TOKEN = r"[^ \t\n\r\f]+"
+_TERM = r"[^ \t\n\x0B\f\r]+"
+_PIECE_BREAK = r"\r\n|\r|\n"
+_LOG = r"\A([^ \t\n\x0B\f\r]+) ([^\n\r\x{85}\x{2028}\x{2029}]*) ([^ \t\n\x0B\f\r]+)\r?\z"
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_TIME = r"\[([0-9]{2}/(?:" + _MONTHS + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+
+
+def _freq(n: str, total: str) -> str:
+    # printf rounds half-even on the exact binary value; the JVM formatter
+    # additionally gives 0 for an exact 1/2000 ratio.
+    return f"CASE WHEN {n} * 2000 = {total} THEN 0.0 ELSE printf('%.3f', {n}::DOUBLE / {total})::DOUBLE END"
+
+
+def _utf16_key(expr: str) -> str:
+    # Code-point order except that U+E000..U+FFFF sort after all supplementary
+    # characters, which is UTF-16 code-unit order (no plane-16 text assumed).
+    return (
+        f"array_to_string(list_transform(string_split({expr}, ''), lambda c: "
+        f"CASE WHEN unicode(c) BETWEEN 57344 AND 65535 THEN chr(unicode(c) + 991232) ELSE c END), '')"
+    )
+
+
+def _bucket(term: str) -> str:
+    return f"CASE WHEN substring(upper({term}), 1, 1) < 'C' THEN 0 ELSE 1 END"
+
+
+def _java_double(x: str) -> str:
+    # The JVM prints integral magnitudes of 10^7 and more as d.dddE<exp>.
+    digits = f"CAST(abs(CAST({x} AS HUGEINT)) AS VARCHAR)"
+    mant = f"rtrim(substring({digits}, 2), '0')"
+    sci = (
+        f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || substring({digits}, 1, 1) || '.' || "
+        f"(CASE WHEN {mant} = '' THEN '0' ELSE {mant} END) || 'E' || CAST(length({digits}) - 1 AS VARCHAR)"
+    )
+    return f"CASE WHEN abs({x}) >= 10000000 THEN {sci} ELSE CAST({x} AS VARCHAR) END"
+
+
+def _pieces(table: str, key: str, col: str) -> str:
+    return f"""
+    _p AS (
+      SELECT {key}, unnest(parts) AS txt, unnest(range(1, len(parts) + 1)) AS piece
+      FROM (SELECT {key}, regexp_split_to_array({col}, '{_PIECE_BREAK}') AS parts
+            FROM {table} WHERE {col} IS NOT NULL)
+    ),
+    _t AS (
+      SELECT {key}, CAST(piece AS INTEGER) AS piece, regexp_extract_all(txt, '{_TERM}') AS terms
+      FROM _p
+    ),
+    _e AS (
+      SELECT {key}, piece, unnest(terms) AS term, unnest(range(0, len(terms))) AS pos
+      FROM _t WHERE len(terms) > 0
+    ),
+    _s AS (
+      SELECT *, coalesce(lead(pos) OVER (PARTITION BY {key}, piece, term ORDER BY pos), 2147483647) AS stop
+      FROM _e
+    ),
+    _pairs AS (
+      SELECT a.{key}, a.piece, CAST(a.pos AS INTEGER) AS pos, CAST(b.pos AS INTEGER) AS npos,
+             a.term, b.term AS neighbor
+      FROM _s a JOIN _e b
+        ON a.{key} = b.{key} AND a.piece = b.piece AND b.pos > a.pos AND b.pos < a.stop
+    )"""
+
+
+def _rel_freq_from(pairs_cte: str) -> str:
+    return f"""
+    _c AS (SELECT term, neighbor, count(*) AS n FROM {pairs_cte} GROUP BY term, neighbor),
+    _tot AS (SELECT term, sum(n) AS total FROM _c GROUP BY term),
+    _rf AS (
+      SELECT _c.term, _c.neighbor, _c.n, CAST(_tot.total AS BIGINT) AS total,
+             {_freq('_c.n', '_tot.total')} AS freq
+      FROM _c JOIN _tot USING (term)
+    )"""
+
+
+_TEXT_PAIRS = _pieces("text_lines", "line_id", "value")
+
+# --------------------------------------------------------------- text lines
+
+WHITESPACE_TOKENS = f"""
+SELECT line_id, unnest(regexp_extract_all(value, '{_TOKEN}')) AS word
+FROM text_lines WHERE value IS NOT NULL
+"""
+
+WHITESPACE_WORD_COUNTS = f"""
+SELECT word, count(*) AS n FROM ({WHITESPACE_TOKENS}) GROUP BY word
+"""
+
+_CLEAN = r"""
+SELECT line_id, file, lower(regexp_replace(p, '[^a-zA-Z]', '', 'g')) AS word
+FROM (SELECT line_id, file, unnest(string_split_regex(value, '[ \t\n\x0B\f\r-]')) AS p
+      FROM text_lines WHERE value IS NOT NULL)
+WHERE p <> '' AND regexp_full_match(p, '[^0-9_.]*\.?')
+"""
+
+CLEAN_WORDS = f"SELECT line_id, word FROM ({_CLEAN})"
+
+CLEAN_WORD_COUNTS = f"SELECT word, count(*) AS n FROM ({_CLEAN}) GROUP BY word"
+
+CLEAN_WORD_COUNTS_BY_FILE = f"SELECT file, word, count(*) AS n FROM ({_CLEAN}) GROUP BY file, word"
+
+WORD_TOTALS_FROM_TALLIES = """
+SELECT word, CAST(sum(n) AS BIGINT) AS n FROM word_tallies GROUP BY word
+"""
+
+SORTED_WORD_COUNTS = f"""
+SELECT word, n, row_number() OVER (ORDER BY {_utf16_key('word')}) AS pos
+FROM ({WHITESPACE_WORD_COUNTS}) ORDER BY pos
+"""
+
+NEIGHBOR_PAIR_OCCURRENCES = f"""
+WITH {_TEXT_PAIRS}
+SELECT line_id, piece, pos, npos, term, neighbor FROM _pairs
+"""
+
+PAIR_COUNTS = f"""
+WITH {_TEXT_PAIRS}
+SELECT term, neighbor, count(*) AS n FROM _pairs GROUP BY term, neighbor
+"""
+
+TERM_TOTALS = f"""
+WITH {_TEXT_PAIRS}
+SELECT term, count(*) AS total FROM _pairs GROUP BY term
+"""
+
+PAIR_RELATIVE_FREQUENCY = f"""
+WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
+SELECT term, neighbor, n, total, freq, {_bucket('term')} AS bucket FROM _rf
+"""
+
+PAIRS_OUTPUT_LINES = f"""
+WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
+SELECT bucket,
+       row_number() OVER (PARTITION BY bucket ORDER BY {_utf16_key('term')}, {_utf16_key('neighbor')}) AS pos,
+       '(' || term || ', ' || neighbor || ')' || chr(9) || CAST(freq AS VARCHAR) AS line
+FROM (SELECT *, {_bucket('term')} AS bucket FROM _rf)
+"""
+
+STRIPES_OUTPUT_LINES = f"""
+WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')},
+_st AS (
+  SELECT term, {_bucket('term')} AS bucket,
+         term || chr(9) || '{{' || string_agg(neighbor || '=' || CAST(freq AS VARCHAR), ', '
+                                 ORDER BY {_utf16_key('neighbor')}) || '}}' AS line
+  FROM _rf GROUP BY term
+)
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY {_utf16_key('term')}) AS pos, line FROM _st
+"""
+
+FREQUENT_PAIRS = f"""
+WITH {_TEXT_PAIRS},
+_c AS (SELECT term, neighbor, count(*) AS n FROM _pairs GROUP BY term, neighbor)
+SELECT term, neighbor, n AS est_n FROM _c
+WHERE n * 10000 >= (SELECT sum(n) FROM _c)
+"""
+
+# --------------------------------------------------------------- access logs
+
+
+def _log_rows(select_cols: str = "line_id, file, line_no, value") -> str:
+    src, dst = _nd_digit_table()
+    last = "regexp_extract(value, '" + _LOG + "', 3)"
+    digits = f"translate({last}, '{src}', '{dst}')"
+    return f"""
+    _d AS (SELECT {select_cols} FROM log_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1),
+    _m AS (
+      SELECT *, regexp_matches(value, '{_LOG}') AS shaped,
+             regexp_extract(value, '{_LOG}', 1) AS h,
+             regexp_extract(value, '{_LOG}', 2) AS middle,
+             CASE WHEN {last} = '-' THEN 0
+                  WHEN regexp_full_match({digits}, '[+-]?[0-9]+') THEN try_cast({digits} AS BIGINT)
+             END AS b
+      FROM _d
+    ),
+    _l AS (
+      SELECT *, CASE WHEN NOT shaped THEN 'no_match' WHEN b IS NULL THEN 'bad_bytes' ELSE 'ok' END AS status,
+             CASE WHEN shaped THEN h END AS host,
+             CASE WHEN shaped THEN b END AS bytes
+      FROM _m
+    ),
+    _good AS (SELECT * FROM _l WHERE status = 'ok')"""
+
+
+PARSED_LOG_LINES = f"""
+WITH {_log_rows()}
+SELECT line_id, host, bytes FROM _good
+"""
+
+INGESTED_LOG_LINES = f"""
+WITH {_log_rows()}
+SELECT line_id, file, line_no, host, bytes, status FROM _l
+"""
+
+REJECTED_LOG_LINES = f"""
+WITH {_log_rows()}
+SELECT line_id, file, line_no, value, status AS reason FROM _l WHERE status <> 'ok'
+"""
+
+HOST_SUM_COUNT = f"""
+WITH {_log_rows()}
+SELECT host, CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n FROM _good GROUP BY host
+"""
+
+HOST_TRUNCATED_MEANS = f"""
+WITH {_log_rows()}
+SELECT host, CAST(CAST(sum(bytes) AS BIGINT) // count(*) AS DOUBLE) AS avg_bytes FROM _good GROUP BY host
+"""
+
+HOST_TRUE_MEANS = f"""
+WITH {_log_rows()}
+SELECT host, CAST(sum(bytes) AS DOUBLE) / count(*) AS mean_bytes FROM _good GROUP BY host
+"""
+
+HOST_MEAN_OUTPUT_LINES = f"""
+WITH {_log_rows()},
+_mean AS (SELECT host, CAST(CAST(sum(bytes) AS BIGINT) // count(*) AS DOUBLE) AS avg_bytes FROM _good GROUP BY host)
+SELECT row_number() OVER (ORDER BY {_utf16_key('host')}) AS pos,
+       host || chr(9) || ({_java_double('avg_bytes')}) AS line
+FROM _mean
+"""
+
+HOST_DAY_SUMMARY = f"""
+WITH {_log_rows()},
+_days AS (
+  SELECT host, bytes,
+         DATE '1970-01-01' + CAST(floor(epoch_us(try_strptime(
+              nullif(regexp_extract(middle, '{_TIME}', 1), ''), '%d/%b/%Y:%H:%M:%S %z')) / 86400000000) AS INTEGER) AS day
+  FROM _good
+)
+SELECT host, day, CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n FROM _days GROUP BY host, day
+"""
+
+COMBINED_HOST_MEANS = f"""
+WITH {_log_rows()},
+_u AS (
+  SELECT host, bytes AS sum_bytes, 1 AS n FROM _good
+  UNION ALL SELECT host, sum_bytes, n FROM host_summaries
+),
+_r AS (SELECT host, CAST(sum(sum_bytes) AS BIGINT) AS sum_bytes, CAST(sum(n) AS BIGINT) AS n FROM _u GROUP BY host)
+SELECT host, sum_bytes, n, CASE WHEN n <> 0 THEN CAST(sum_bytes // n AS DOUBLE) END AS mean_bytes FROM _r
+"""
+
+# --------------------------------------------------------------- summaries
+
+
+def _merged_means(keys: str) -> str:
+    return f"""
+    WITH _r AS (SELECT {keys}, CAST(sum(sum_bytes) AS BIGINT) AS sum_bytes, CAST(sum(n) AS BIGINT) AS n
+                FROM host_summaries GROUP BY {keys})
+    SELECT {keys}, sum_bytes, n, CASE WHEN n <> 0 THEN CAST(sum_bytes // n AS DOUBLE) END AS mean_bytes FROM _r
+    """
+
+
+MERGED_HOST_MEANS = _merged_means("host")
+HOST_DAY_MEANS = _merged_means("host, day")
+
+HOST_SUMMARY_UPSERT = """
+SELECT host, day, CAST(sum(sum_bytes) AS BIGINT) AS sum_bytes, CAST(sum(n) AS BIGINT) AS n,
+       count(DISTINCT batch_id) AS batches, max(batch_id) AS last_batch_id
+FROM host_summaries GROUP BY host, day
+"""
+
+WORD_TALLY_UPSERT = """
+SELECT source, word, CAST(sum(n) AS BIGINT) AS n, count(DISTINCT batch_id) AS batches,
+       max(batch_id) AS last_batch_id
+FROM word_tallies GROUP BY source, word
+"""
+
+# --------------------------------------------------------------- sequences
+
+
+def _seq_predicates(c: str) -> dict[str, str]:
+    return {
+        "has_no_multiples": f"len(list_filter({c}, lambda x: x % 6 = 0 OR x % 10 = 0 OR x % 15 = 0)) = 0",
+        "presence_implies": f"(NOT list_contains({c}, 4) OR list_contains({c}, 3))",
+        "never_both": f"NOT (list_contains({c}, 3) AND list_contains({c}, 4))",
+        "run_latch": f"(list_reduce({c}, lambda s, x: CASE WHEN x = 0 THEN (s + 1) % 5 WHEN s = 4 THEN 4 ELSE 0 END, 0) = 4)",
+        "multiples_of_first": (
+            f"CASE WHEN len({c}) > 0 THEN {c}[1] <> -1 AND len(list_filter({c}[2:], "
+            f"lambda y: NOT coalesce(y > 0 AND y % nullif({c}[1], 0) = 0, false))) = 0 END"
+        ),
+        "alternates_parity": (
+            f"len(list_filter(list_transform({c}, lambda x, i: x % 2 <> CASE WHEN i = 1 THEN -1 "
+            f"ELSE {c}[i - 1] % 2 END), lambda b: NOT b)) = 0"
+        ),
+    }
+
+
+_SEQ = "SELECT seq_id, list_filter(a, lambda x: x IS NOT NULL) AS c FROM int_sequences"
+
+
+def _one_predicate_sql(name: str) -> str:
+    return f"SELECT seq_id, {_seq_predicates('c')[name]} AS ok FROM ({_SEQ})"
+
+
+HAS_NO_MULTIPLES = _one_predicate_sql("has_no_multiples")
+PRESENCE_IMPLIES = _one_predicate_sql("presence_implies")
+NEVER_BOTH = _one_predicate_sql("never_both")
+RUN_LATCH = _one_predicate_sql("run_latch")
+MULTIPLES_OF_FIRST = _one_predicate_sql("multiples_of_first")
+ALTERNATES_PARITY = _one_predicate_sql("alternates_parity")
+
+SEQUENCE_PREDICATE_SUMMARY = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS predicate, count(*) FILTER (WHERE v) AS n_true, "
+    f"count(*) FILTER (WHERE NOT v) AS n_false, count(*) FILTER (WHERE v IS NULL) AS n_null "
+    f"FROM (SELECT {expr} AS v FROM ({_SEQ}))"
+    for name, expr in _seq_predicates("c").items()
+)
+
+# --------------------------------------------------------------- term events
+
+_DISTINCT_EVENTS = "SELECT * FROM term_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1"
+
+
+def _path_pairs(events: str, key: str, order: str, term: str) -> str:
+    return f"""
+    _e AS (
+      SELECT {key} AS k, {term} AS term, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS pos
+      FROM ({events}) WHERE {term} IS NOT NULL
+    ),
+    _s AS (SELECT *, coalesce(lead(pos) OVER (PARTITION BY k, term ORDER BY pos), 9223372036854775807) AS stop FROM _e),
+    _pairs AS (
+      SELECT a.term, b.term AS neighbor FROM _s a JOIN _e b ON a.k = b.k AND b.pos > a.pos AND b.pos < a.stop
+    )"""
+
+
+CLICK_PATH_RELATIVE_FREQUENCY = f"""
+WITH {_path_pairs(_DISTINCT_EVENTS, 'actor_id', 'ts, event_id', 'term')}, {_rel_freq_from('_pairs')}
+SELECT term, neighbor, n, total, freq FROM _rf
+"""
+
+PURCHASE_FLAG_LATCH = f"""
+SELECT actor_id, count(*) AS n_events,
+       list_reduce(list(CASE WHEN term = 'purchase' THEN 1 ELSE 0 END ORDER BY ts, event_id),
+                   lambda s, x: CASE WHEN x = 0 THEN (s + 1) % 5 WHEN s = 4 THEN 4 ELSE 0 END, 0) = 4 AS ok
+FROM ({_DISTINCT_EVENTS}) GROUP BY actor_id
+"""
+
+# --------------------------------------------------------------- documents
+
+DOCUMENTS_WORD_COUNT = f"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(text, '{_TOKEN}')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word
+"""
+
+DOCUMENTS_CLEAN_WORD_COUNT_BY_SOURCE = r"""
+SELECT source, lower(regexp_replace(p, '[^a-zA-Z]', '', 'g')) AS word, count(*) AS n
+FROM (SELECT source, unnest(string_split_regex(text, '[ \t\n\x0B\f\r-]')) AS p
+      FROM documents WHERE text IS NOT NULL)
+WHERE p <> '' AND regexp_full_match(p, '[^0-9_.]*\.?')
+GROUP BY source, word
+"""
+
+DOCUMENTS_RELATIVE_FREQUENCY = f"""
+WITH {_pieces('documents', 'doc_id', 'text')}, {_rel_freq_from('_pairs')}
+SELECT term, neighbor, n, total, freq FROM _rf
+"""
