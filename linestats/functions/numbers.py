@@ -14,18 +14,63 @@ FREQ_PATTERN = "0.###"
 
 
 def round_freq(value: Column) -> Column:
-    """Round a double to three decimals the way the frequency jobs do."""
+    """Round a double to three decimals with java.text.DecimalFormat (half-even
+    on the exact binary value).  Prefer :func:`freq_of` for count ratios."""
     return F.call_function("format_number", value, F.lit(FREQ_PATTERN)).cast("double")
 
 
+@lru_cache(maxsize=1)
+def _ties_rounding_up() -> list[int]:
+    """Odd m in 1..1999 for which the double nearest m/2000 rounds up at three
+    decimals.
+
+    A ratio n/total is halfway between two 3-decimal values exactly when
+    2000*n/total is an odd integer m, so only these 1000 doubles are ties.  The
+    formatter rounds the exact binary value: up when the double lies above
+    m/2000, down when below, to the even digit when equal.  The one exception
+    is m = 1, which the JVM formatter gives as 0.
+    """
+    from fractions import Fraction
+
+    up = []
+    for m in range(3, 2000, 2):
+        exact, double = Fraction(m, 2000), Fraction(m / 2000)
+        k = (m - 1) // 2
+        if double > exact or (double == exact and k % 2 == 1):
+            up.append(m)
+    return up
+
+
+def _int_div(a: Column, b: Column) -> Column:
+    """Integer division truncating toward zero (SQL ``div``)."""
+    return F.call_function("div", a, b)
+
+
+def freq_of(n: Column, total: Column) -> Column:
+    """``n / total`` rounded to three decimals exactly as the frequency jobs
+    print it, using integer arithmetic only (fast, also inside lambdas).
+
+    Off a tie the result is the nearest 3-decimal value; ties follow
+    :func:`_ties_rounding_up`.  Agrees with :func:`round_freq` on every ratio.
+    """
+    n = n.cast("long")
+    total = total.cast("long")
+    twice = n * 2000
+    div = _int_div
+    nearest = div(twice + total, total * 2)
+    m = F.when(twice % total == 0, div(twice, total))
+    tie = m.isNotNull() & (m % 2 == 1)
+    k = div(m - 1, F.lit(2))
+    rounded = F.when(tie, F.when(m.isin(_ties_rounding_up()), k + 1).otherwise(k)).otherwise(nearest)
+    return rounded.cast("double") / F.lit(1000.0)
+
+
 def truncated_mean(total: Column, count: Column) -> Column:
     """``total / count`` truncated toward zero, as a double; null when count is 0.
 
     The division happens on integers before widening, so 17 over 3 is 5.0.
     """
-    return F.when(
-        count != 0, F.call_function("div", total.cast("long"), count.cast("long"))
-    ).cast("double")
+    return F.when(count != 0, _int_div(total.cast("long"), count.cast("long"))).cast("double")
 
 
 def java_double_string(value: Column) -> Column:

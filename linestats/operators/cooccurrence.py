@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linestats.functions.numbers import round_freq
+from linestats.functions.numbers import freq_of
 
 
 def _windows(df: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
@@ -76,7 +76,7 @@ def relative_frequency(counts: DataFrame) -> DataFrame:
         "neighbor",
         "n",
         "total",
-        round_freq(F.col("n") / F.col("total")).alias("freq"),
+        freq_of(F.col("n"), F.col("total")).alias("freq"),
     )
 
 
@@ -124,7 +124,7 @@ def normalize_stripes(df: DataFrame, stripe: str = "stripe") -> DataFrame:
     total = F.aggregate(F.map_values(stripe), F.lit(0).cast("long"), lambda a, v: a + v)
     with_total = df.withColumn("total", total)
     return with_total.withColumn(
-        stripe, F.transform_values(stripe, lambda k, v: round_freq(v / F.col("total")))
+        stripe, F.transform_values(stripe, lambda k, v: freq_of(v, F.col("total")))
     )
 
 

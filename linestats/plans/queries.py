@@ -24,15 +24,15 @@ from linestats.operators import upsert as UP
 from linestats.plans import jobs as J
 from linestats.plans import render as R
 from linestats.session import new_run_dir
-from linestats.sources.tables import read_table
+from linestats.sources.tables import read_table, spread
 
 
 def _text_lines(spark, base_dir):
-    return read_table(spark, base_dir, "text_lines")
+    return spread(read_table(spark, base_dir, "text_lines"))
 
 
 def _log_lines(spark, base_dir):
-    return read_table(spark, base_dir, "log_lines")
+    return spread(read_table(spark, base_dir, "log_lines"))
 
 
 def _pieces(spark, base_dir):
@@ -145,23 +145,25 @@ def stripes_relative_frequency_job(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def pairs_output_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lines the pairs job writes, with bucket and position: ``bucket``, ``pos``, ``line``."""
-    rows = J.pairs_rows(_text_lines(spark, base_dir))
-    lines = rows.select(
-        "bucket", "term", "neighbor", R.pair_line(F.col("term"), F.col("neighbor"), F.col("freq")).alias("line")
-    )
+    """The lines the pairs job writes, with bucket and position: ``bucket``, ``pos``, ``line``.
+
+    Positions are computed on the narrow rows; lines are rendered afterwards,
+    once per row.
+    """
+    rows = J.pairs_rows(_text_lines(spark, base_dir)).select("bucket", "term", "neighbor", "freq")
     ranked = K.with_position(
-        lines, [utf16_key(F.col("term")), utf16_key(F.col("neighbor"))], within="bucket"
+        rows, [utf16_key(F.col("term")), utf16_key(F.col("neighbor"))], within="bucket"
     )
-    return ranked.select("bucket", "pos", "line")
+    line = R.pair_line(F.col("term"), F.col("neighbor"), F.col("freq"))
+    return ranked.select("bucket", "pos", line.alias("line"))
 
 
 def stripes_output_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines the stripes job writes, with bucket and position."""
-    rows = J.stripes_rows(_text_lines(spark, base_dir))
-    lines = rows.select("bucket", "term", R.stripe_line(F.col("term"), F.col("stripe")).alias("line"))
-    ranked = K.with_position(lines, [utf16_key(F.col("term"))], within="bucket")
-    return ranked.select("bucket", "pos", "line")
+    rows = J.stripes_rows(_text_lines(spark, base_dir)).select("bucket", "term", "stripe")
+    ranked = K.with_position(rows, [utf16_key(F.col("term"))], within="bucket")
+    line = R.stripe_line(F.col("term"), F.col("stripe"))
+    return ranked.select("bucket", "pos", line.alias("line"))
 
 
 def frequent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,8 +244,8 @@ def host_day_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_mean_output_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines the per-host mean job writes, in order: ``pos``, ``line``."""
     means = LG.avg_bytes_per_host(LG.good_lines(_log_lines(spark, base_dir)))
-    lines = means.select("host", R.kv_line(F.col("host"), F.col("avg_bytes")).alias("line"))
-    return K.with_position(lines, [utf16_key(F.col("host"))]).select("pos", "line")
+    ranked = K.with_position(means, [utf16_key(F.col("host"))])
+    return ranked.select("pos", R.kv_line(F.col("host"), F.col("avg_bytes")).alias("line"))
 
 
 def approx_distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,7 +382,7 @@ def purchase_flag_latch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _documents(spark, base_dir):
-    return read_table(spark, base_dir, "documents")
+    return spread(read_table(spark, base_dir, "documents"))
 
 
 def documents_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -293,7 +293,7 @@ def _seq_predicates(c: str) -> dict[str, str]:
         "run_latch": f"(list_reduce({c}, lambda s, x: CASE WHEN x = 0 THEN (s + 1) % 5 WHEN s = 4 THEN 4 ELSE 0 END, 0) = 4)",
         "multiples_of_first": (
             f"CASE WHEN len({c}) > 0 THEN {c}[1] <> -1 AND len(list_filter({c}[2:], "
-            f"lambda y: NOT coalesce(y > 0 AND y % nullif({c}[1], 0) = 0, false))) = 0 END"
+            f"lambda y: NOT coalesce(y > 0 AND CAST(y AS BIGINT) % nullif(CAST({c}[1] AS BIGINT), 0) = 0, false))) = 0 END"
         ),
         "alternates_parity": (
             f"len(list_filter(list_transform({c}, lambda x, i: x % 2 <> CASE WHEN i = 1 THEN -1 "
