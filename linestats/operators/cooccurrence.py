@@ -44,7 +44,10 @@ def neighbor_pairs(df: DataFrame, terms: str = "terms", keep: Sequence[str] = ()
     """Every directed pair occurrence: ``keep``, ``pos``, ``npos``, ``term``, ``neighbor``
     (0-based positions)."""
     w = _windows(df, terms, keep)
-    ex = w.select(*keep, "pos", "term", F.posexplode("window").alias("__k", "neighbor"))
+    # explode_outer + a null filter: a plain explode makes the optimizer infer
+    # a size(window) > 0 filter below the projection, computing every window twice.
+    ex = w.select(*keep, "pos", "term", F.posexplode_outer("window").alias("__k", "neighbor"))
+    ex = ex.where(F.col("neighbor").isNotNull())
     return ex.select(
         *keep, "pos", (F.col("pos") + F.col("__k") + 1).cast("int").alias("npos"), "term", "neighbor"
     )
@@ -53,7 +56,9 @@ def neighbor_pairs(df: DataFrame, terms: str = "terms", keep: Sequence[str] = ()
 def pair_counts(df: DataFrame, terms: str = "terms") -> DataFrame:
     """The sparse directed co-occurrence matrix: ``term``, ``neighbor``, ``n``."""
     w = _windows(df, terms, ())
-    ex = w.select("term", F.explode("window").alias("neighbor"))
+    ex = w.select("term", F.explode_outer("window").alias("neighbor")).where(
+        F.col("neighbor").isNotNull()
+    )
     return ex.groupBy("term", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -62,14 +67,29 @@ def term_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").cast("long").alias("total"))
 
 
-def relative_frequency(counts: DataFrame) -> DataFrame:
+def window_totals(df: DataFrame, terms: str = "terms") -> DataFrame:
+    """Row marginals ``term, total`` straight from the sequences.
+
+    ``total(t)`` is the sum of the window lengths of t's occurrences, so it is
+    computed per occurrence without exploding or aggregating the pairs; terms
+    whose windows are all empty get no row.
+    """
+    w = _windows(df, terms, ()).select("term", F.size("window").alias("__len"))
+    return w.where(F.col("__len") > 0).groupBy("term").agg(F.sum("__len").cast("long").alias("total"))
+
+
+def relative_frequency(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """``term, neighbor, n, total, freq`` from a pair-count matrix.
 
     The marginal is joined back on ``term`` rather than computed with a window
     over ``term``: a frequent term's row of the matrix can be huge, and adaptive
     execution can split a skewed join partition but not a window partition.
+    Without ``totals`` the marginals are summed from ``counts``, which then is
+    read twice: pass either precomputed ``totals`` (:func:`window_totals`) or
+    a materialized ``counts`` table when the counts are expensive.
     """
-    totals = term_totals(counts)
+    if totals is None:
+        totals = term_totals(counts)
     joined = counts.join(totals, on="term")
     return joined.select(
         "term",

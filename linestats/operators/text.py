@@ -23,22 +23,24 @@ def tokenize(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> Dat
     return df.select(*_cols(keep), F.explode(T.whitespace_tokens(F.col(col))).alias("word"))
 
 
-def term_sequences(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def term_sequences(
+    df: DataFrame, col: str = "value", keep: Sequence[str] = (), drop_empty: bool = True
+) -> DataFrame:
     """One row per physical line (piece) of ``col`` that holds a term.
 
     A value is cut at LF, CR or CRLF into pieces numbered from 1 (empty pieces
     are counted); ``terms`` are the piece's runs of characters other than
     space, tab, LF, VT, FF and CR.  Columns: ``keep``, ``piece``, ``terms``.
+    Pieces without terms are dropped unless ``drop_empty`` is false (consumers
+    that explode the terms anyway can skip that filter).
     """
     exploded = df.select(*_cols(keep), F.posexplode(T.pieces(F.col(col))).alias("__p", "__text"))
-    return (
-        exploded.select(
-            *_cols(keep),
-            (F.col("__p") + 1).cast("int").alias("piece"),
-            T.piece_terms(F.col("__text")).alias("terms"),
-        )
-        .where(F.size("terms") > 0)
+    seqs = exploded.select(
+        *_cols(keep),
+        (F.col("__p") + 1).cast("int").alias("piece"),
+        T.piece_terms(F.col("__text")).alias("terms"),
     )
+    return seqs.where(F.size("terms") > 0) if drop_empty else seqs
 
 
 def clean_words(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:

@@ -73,10 +73,31 @@ def avg_bytes_per_host_job(
     return means
 
 
+def text_pair_counts(lines: DataFrame, col: str = "value") -> DataFrame:
+    """The co-occurrence matrix of all lines (``term, neighbor, n``)."""
+    return C.pair_counts(TX.term_sequences(lines, col, drop_empty=False))
+
+
+def relative_frequency_staged(counts: DataFrame, workdir: str) -> DataFrame:
+    """Relative frequencies from a pair-count matrix that is written once to
+    ``workdir`` first, so the expensive pair explosion is not computed again
+    for the marginals."""
+    return C.relative_frequency(materialize(counts, f"{workdir}/pair_counts"))
+
+
+def text_relative_frequency(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``term, neighbor, n, total, freq`` over all lines.
+
+    The marginals come from a second, cheap pass over the term windows
+    (no pair explosion), joined to the matrix on ``term``.
+    """
+    seqs = TX.term_sequences(lines, col, drop_empty=False)
+    return C.relative_frequency(C.pair_counts(seqs), C.window_totals(seqs))
+
+
 def pairs_rows(lines: DataFrame, col: str = "value") -> DataFrame:
     """``term, neighbor, n, total, freq, bucket`` over all lines."""
-    counts = C.pair_counts(TX.term_sequences(lines, col))
-    rf = C.relative_frequency(counts)
+    rf = text_relative_frequency(lines, col)
     return rf.withColumn("bucket", R.bucket_of(F.col("term")))
 
 
@@ -100,8 +121,7 @@ def pairs_relative_frequency_job(
 
 def stripes_rows(lines: DataFrame, col: str = "value") -> DataFrame:
     """``term, total, stripe, bucket`` over all lines."""
-    counts = C.pair_counts(TX.term_sequences(lines, col))
-    st = C.relative_frequency_stripes(counts)
+    st = C.relative_frequency_stripes(text_pair_counts(lines, col))
     return st.withColumn("bucket", R.bucket_of(F.col("term")))
 
 

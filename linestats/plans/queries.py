@@ -40,7 +40,7 @@ def _pieces(spark, base_dir):
 
 
 def _text_pair_counts(spark, base_dir):
-    return C.pair_counts(_pieces(spark, base_dir))
+    return J.text_pair_counts(_text_lines(spark, base_dir))
 
 
 # ---------------------------------------------------------------- text lines
@@ -114,8 +114,10 @@ def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row marginals of the co-occurrence matrix: ``term``, ``total``."""
-    return C.term_totals(_text_pair_counts(spark, base_dir))
+    """Row marginals of the co-occurrence matrix: ``term``, ``total`` (summed
+    window lengths, without exploding the pairs)."""
+    seqs = TX.term_sequences(_text_lines(spark, base_dir), drop_empty=False)
+    return C.window_totals(seqs)
 
 
 def occurrence_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -360,7 +362,8 @@ def _click_path_counts(spark, base_dir):
 
 def click_path_relative_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative frequency of directed term pairs along actors' event paths."""
-    return C.relative_frequency(_click_path_counts(spark, base_dir))
+    run = new_run_dir(spark, "click_path_relative_frequency")
+    return J.relative_frequency_staged(_click_path_counts(spark, base_dir), run)
 
 
 def click_path_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -397,5 +400,4 @@ def documents_clean_word_count_by_source(spark: SparkSession, base_dir: str) ->
 
 def documents_relative_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbour-pair relative frequencies over all document texts."""
-    seqs = TX.term_sequences(_documents(spark, base_dir), col="text")
-    return C.relative_frequency(C.pair_counts(seqs))
+    return J.text_relative_frequency(_documents(spark, base_dir), col="text")
