@@ -144,6 +144,11 @@ WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
 SELECT term, neighbor, n, total, freq, {_bucket('term')} AS bucket FROM _rf
 """
 
+PAIR_RELATIVE_FREQUENCY_ROWS = f"""
+WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
+SELECT term, neighbor, n, total, freq FROM _rf
+"""
+
 PAIRS_OUTPUT_LINES = f"""
 WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
 SELECT bucket,
