@@ -32,20 +32,54 @@ STATUS_BAD_BYTES = "bad_bytes"
 STATUS_NO_MATCH = "no_match"
 
 
+# Characters a host or a last field may not hold (space is the separator).
+_FIELD_BREAKS = "[\\t\\n\\x0B\\f\\r]"
+# Line terminators the middle may not hold.
+_LINE_BREAKS = "[\\n\\r\\x{85}\\x{2028}\\x{2029}]"
+
+
+class LogShape:
+    """The parts of a log line, found with plain string scans.
+
+    Equivalent to matching :data:`LOG_LINE`: the host is the text before the
+    first space and the last field the text after the last space (neither may
+    hold a space), there must be two distinct separating spaces, and only the
+    short host and last field, plus one scan of the middle for line
+    terminators, need character-class checks.  This keeps long lines (query
+    strings of thousands of characters) to a few linear scans.
+    """
+
+    def __init__(self, value: Column):
+        v = F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
+        self.host = F.substring_index(v, " ", 1)
+        self.last = F.substring_index(v, " ", -1)
+        inner = F.length(v) - F.length(self.host) - F.length(self.last) - 2
+        self.middle = v.substr(F.length(self.host) + 2, inner)
+        self.matched = (
+            (F.locate(" ", v) > 0)
+            & (inner >= 0)
+            & (self.host != "")
+            & (self.last != "")
+            & ~self.host.rlike(_FIELD_BREAKS)
+            & ~self.last.rlike(_FIELD_BREAKS)
+            & ~self.middle.rlike(_LINE_BREAKS)
+        )
+
+
 def matches_shape(value: Column) -> Column:
-    return value.rlike(LOG_LINE)
+    return LogShape(value).matched
 
 
 def host_of(value: Column) -> Column:
-    return F.regexp_extract(value, LOG_LINE, 1)
+    return LogShape(value).host
 
 
 def middle_of(value: Column) -> Column:
-    return F.regexp_extract(value, LOG_LINE, 2)
+    return LogShape(value).middle
 
 
 def last_field_of(value: Column) -> Column:
-    return F.regexp_extract(value, LOG_LINE, 3)
+    return LogShape(value).last
 
 
 def bytes_of(last_field: Column) -> Column:

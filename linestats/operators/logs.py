@@ -27,14 +27,20 @@ def classify_lines(df: DataFrame, value: str = "value", keep: Sequence[str] = ()
     '-' or a signed 64-bit decimal; host set, bytes null) or 'no_match' (host
     and bytes null).
     """
-    v = F.col(value)
-    matched = L.matches_shape(v)
-    host = F.when(matched, L.host_of(v))
-    middle = F.when(matched, L.middle_of(v))
-    parsed_bytes = F.when(matched, L.bytes_of(L.last_field_of(v)))
-    staged = df.select(
-        *keep, matched.alias("__m"), host.alias("host"), middle.alias("middle"),
-        parsed_bytes.alias("bytes"),
+    shape = L.LogShape(F.col(value))
+    parts = df.select(
+        *keep,
+        shape.matched.alias("__m"),
+        shape.host.alias("__h"),
+        shape.middle.alias("__mid"),
+        shape.last.alias("__last"),
+    )
+    staged = parts.select(
+        *keep,
+        "__m",
+        F.when(F.col("__m"), F.col("__h")).alias("host"),
+        F.when(F.col("__m"), F.col("__mid")).alias("middle"),
+        F.when(F.col("__m"), L.bytes_of(F.col("__last"))).alias("bytes"),
     )
     status = (
         F.when(~F.col("__m"), F.lit(L.STATUS_NO_MATCH))
@@ -51,8 +57,14 @@ def parse_access_log(df: DataFrame, value: str = "value", keep: Sequence[str] =
 
 
 def once_per_line(df: DataFrame, line_id: str = "line_id") -> DataFrame:
-    """Keep one row per ``line_id`` (redelivered copies are identical)."""
-    return df.dropDuplicates([line_id])
+    """Keep one row per ``line_id``.
+
+    Redelivered lines are exact copies of their row, so their parsed rows are
+    equal too and a plain ``distinct`` over the narrow parsed columns removes
+    them.  Unlike ``dropDuplicates`` (a sort-based ``first`` aggregate over
+    string columns) this is a hash aggregate with a map-side partial step.
+    """
+    return df.distinct()
 
 
 def good_lines(log_lines: DataFrame, with_day: bool = False) -> DataFrame:
