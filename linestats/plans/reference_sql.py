@@ -377,3 +377,49 @@ DOCUMENTS_RELATIVE_FREQUENCY = f"""
 WITH {_pieces('documents', 'doc_id', 'text')}, {_rel_freq_from('_pairs')}
 SELECT term, neighbor, n, total, freq FROM _rf
 """
+
+# --------------------------------------------------------------- nested results
+# Arrays and maps; compared by the test suite after normalising them.
+
+PIECE_TERMS = f"""
+WITH {_TEXT_PAIRS}
+SELECT line_id, piece, terms FROM _t WHERE len(terms) > 0
+"""
+
+OCCURRENCE_STRIPES = f"""
+WITH {_TEXT_PAIRS},
+_oc AS (SELECT line_id, piece, pos, term, neighbor, count(*) AS n FROM _pairs GROUP BY ALL)
+SELECT line_id, piece, pos, term, map_from_entries(list(struct_pack(k := neighbor, v := n))) AS stripe
+FROM _oc GROUP BY line_id, piece, pos, term
+"""
+
+CO_COUNT_STRIPES = f"""
+WITH {_TEXT_PAIRS},
+_c AS (SELECT term, neighbor, count(*) AS n FROM _pairs GROUP BY term, neighbor)
+SELECT term, map_from_entries(list(struct_pack(k := neighbor, v := n))) AS stripe FROM _c GROUP BY term
+"""
+
+STRIPE_RELATIVE_FREQUENCY = f"""
+WITH {_TEXT_PAIRS}, {_rel_freq_from('_pairs')}
+SELECT term, any_value(total) AS total,
+       map_from_entries(list(struct_pack(k := neighbor, v := freq))) AS stripe,
+       {_bucket('term')} AS bucket
+FROM _rf GROUP BY term
+"""
+
+WORD_VALUES_BY_FILE = f"""
+WITH _f AS ({CLEAN_WORD_COUNTS_BY_FILE})
+SELECT word, list(n ORDER BY {_utf16_key('file')}) AS counts, CAST(sum(n) AS BIGINT) AS total
+FROM _f GROUP BY word
+"""
+
+CLICK_PATH_SEQUENCES = f"""
+SELECT actor_id, list(term ORDER BY ts, event_id) AS terms, count(*) AS n_events
+FROM ({_DISTINCT_EVENTS}) WHERE term IS NOT NULL GROUP BY actor_id
+"""
+
+CLICK_PATH_STRIPES = f"""
+WITH {_path_pairs(_DISTINCT_EVENTS, 'actor_id', 'ts, event_id', 'term')}, {_rel_freq_from('_pairs')}
+SELECT term, any_value(total) AS total, map_from_entries(list(struct_pack(k := neighbor, v := freq))) AS stripe
+FROM _rf GROUP BY term
+"""
