@@ -54,44 +54,115 @@ def predicate_summary(flags: DataFrame, predicates: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def ordered_latch(
+def ordered_fold(
     df: DataFrame,
     key: Sequence[str],
     order_by: Sequence[str],
-    flag: str,
-    value: int = 0,
-    length: int = 4,
+    value: str,
+    n_states: int,
+    step,
+    initial: int = 0,
 ) -> DataFrame:
-    """The zero-run latch over each key's elements in ``order_by`` order, without
-    collecting a key's elements into one task.
-
-    Each element is a map from latch state to latch state; composition is
-    associative.  Rows are range-partitioned on ``key + order_by`` so a long
-    sequence is cut into ordered chunks across partitions; each (partition, key)
-    chunk is folded into one 5-entry state map, and the chunk maps of a key -
-    at most one per partition - are composed in partition order.
-    Returns ``key``, ``n_events`` and ``ok`` (final state equals ``length``).
+    """Run a finite state machine over each key's values in ``order_by`` order
+    without collecting a key's rows into one task.
+
+    ``step(state, x)`` maps a state in ``0..n_states-1`` and a value to the
+    next state.  Each element acts as a map from state to state, and composing
+    maps is associative: rows are range-partitioned on ``key + order_by`` so a
+    long sequence is cut into ordered chunks across partitions, each
+    (partition, key) chunk is folded into one ``n_states``-entry map, and the
+    chunk maps of a key - at most one per partition - are composed in
+    partition order.  Returns ``key``, ``n`` (number of rows) and ``state``.
     """
-    states = length + 1
     ranged = (
-        df.select(*key, *order_by, F.col(flag).alias("__x"))
+        df.select(*key, *order_by, F.col(value).alias("__x"))
         .repartitionByRange(*key, *order_by)
         .withColumn("__chunk", F.spark_partition_id())
     )
     entry = F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order_by)], F.col("__x").alias("x"))
-    identity = F.array(*[F.lit(i) for i in range(states)])
+    identity = F.array(*[F.lit(i) for i in range(n_states)])
     chunks = ranged.groupBy(*key, "__chunk").agg(
         F.array_sort(F.collect_list(entry)).alias("__e"), F.count(F.lit(1)).alias("__n")
     )
     fold = F.aggregate(
-        "__e",
-        identity,
-        lambda acc, e: F.transform(acc, lambda s: S.latch_step(s, e["x"], value, length)),
+        "__e", identity, lambda acc, e: F.transform(acc, lambda s: step(s, e["x"]))
     )
     chunk_maps = chunks.select(*key, "__chunk", "__n", fold.alias("__f"))
     per_key = chunk_maps.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("__chunk", "__f"))).alias("__fs"),
-        F.sum("__n").cast("long").alias("n_events"),
+        F.sum("__n").cast("long").alias("n"),
+    )
+    state = F.aggregate("__fs", F.lit(initial), lambda s, c: F.get(c["__f"], s))
+    return per_key.select(*key, "n", state.alias("state"))
+
+
+def ordered_latch(
+    df: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    flag: str,
+    value: int = 0,
+    length: int = 4,
+) -> DataFrame:
+    """The zero-run latch over each key's elements in ``order_by`` order (see
+    :func:`ordered_fold`).  Returns ``key``, ``n_events`` and ``ok`` (the final
+    state equals ``length``)."""
+    folded = ordered_fold(
+        df, key, order_by, flag, length + 1, lambda s, x: S.latch_step(s, x, value, length)
+    )
+    return folded.select(*key, F.col("n").alias("n_events"), (F.col("state") == length).alias("ok"))
+
+
+# Parity states: 0 = remainder -1 (also the start), 1 = remainder 0,
+# 2 = remainder 1, 3 = failed.
+_PARITY_FAILED = 3
+
+
+def _parity_step(s, x):
+    r = (x % 2) + 1
+    return F.when(x.isNull(), s).when((s == _PARITY_FAILED) | (r == s), _PARITY_FAILED).otherwise(r)
+
+
+def _has(x, v):
+    return F.coalesce(F.bool_or(x == v), F.lit(False))
+
+
+def ordered_sequence_predicates(
+    df: DataFrame, key: Sequence[str], order_by: Sequence[str], value: str
+) -> DataFrame:
+    """Five sequence predicates over sequences stored one element per row,
+    without collecting any sequence: ``key``, ``has_no_multiples``,
+    ``presence_implies``, ``never_both``, ``multiples_of_first``,
+    ``alternates_parity``.
+
+    Null elements are ignored; a key whose elements are all null is an empty
+    sequence.  The three order-free predicates are partial aggregates; the
+    first element comes from ``min_by`` and the others are then checked
+    against it after a join on ``key``; the parity wave is a state machine
+    folded by :func:`ordered_fold`.
+    """
+    x = F.col(value)
+    order = F.struct(*[F.col(o) for o in order_by], x)
+    multiple = (x % 6 == 0) | (x % 10 == 0) | (x % 15 == 0)
+    flat = df.groupBy(*key).agg(
+        F.coalesce(~F.bool_or(multiple), F.lit(True)).alias("has_no_multiples"),
+        (~_has(x, 4) | _has(x, 3)).alias("presence_implies"),
+        (~(_has(x, 3) & _has(x, 4))).alias("never_both"),
+        F.min_by(x, F.when(x.isNotNull(), order)).alias("__first"),
+    )
+    with_first = df.select(*key, x.alias("__y")).where(F.col("__y").isNotNull()).join(
+        flat.select(*key, "__first"), on=list(key)
+    )
+    fails = ~((F.col("__y") > 0) & F.coalesce(F.try_mod(F.col("__y"), F.col("__first")) == 0, F.lit(False)))
+    bad = with_first.groupBy(*key).agg(F.count(F.when(fails, 1)).alias("__bad"))
+    first = F.col("__first")
+    later_bad = F.col("__bad") - F.when(first <= 0, 1).otherwise(0)
+    multiples_of_first = F.when(first.isNotNull(), (first != -1) & (F.coalesce(later_bad, F.lit(0)) == 0))
+    parity = ordered_fold(df, key, order_by + [value], value, 4, _parity_step).select(
+        *key, (F.col("state") != _PARITY_FAILED).alias("alternates_parity")
+    )
+    out = flat.join(bad, on=list(key), how="left").join(parity, on=list(key), how="left")
+    return out.select(
+        *key, "has_no_multiples", "presence_implies", "never_both",
+        multiples_of_first.alias("multiples_of_first"), "alternates_parity",
     )
-    final_state = F.aggregate("__fs", F.lit(0), lambda s, c: F.get(c["__f"], s))
-    return per_key.select(*key, "n_events", (final_state == length).alias("ok"))

@@ -108,3 +108,24 @@ def test_predicate_summary_counts(spark):
     for name in NAMES:
         vals = [plain(name, a) for a in arrays]
         assert summary[name] == (vals.count(True), vals.count(False), vals.count(None))
+
+
+def test_row_stored_predicates_match_array_predicates(spark):
+    rnd = random.Random(13)
+    rows, arrays = [], {}
+    for key in range(80):
+        n = rnd.randint(0, 12)
+        seq = []
+        for pos in range(n):
+            x = rnd.choice([None, 0, 1, 2, 3, 4, -1, -3, 6, 10, 15, 5])
+            rows.append((key, pos, x))
+            seq.append(x)
+        if n == 0:
+            rows.append((key, 0, None))
+        arrays[key] = seq
+    df = spark.createDataFrame(rows, "k long, o long, x int").repartition(5)
+    got = {r.k: r for r in SQ.ordered_sequence_predicates(df, ["k"], ["o"], "x").collect()}
+    five = ["has_no_multiples", "presence_implies", "never_both", "multiples_of_first", "alternates_parity"]
+    for key, seq in arrays.items():
+        for name in five:
+            assert got[key][name] == plain(name, seq), (name, seq)
