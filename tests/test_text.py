@@ -48,9 +48,9 @@ def test_word_count_and_by_source(spark):
     assert counts == {"pat": 4, "cat": 2, "hat": 1}
     by = {(r.source, r.word): r.n for r in TX.clean_word_count_by(df, "source").collect()}
     assert by == {("f1", "pat"): 1, ("f1", "cat"): 2, ("f2", "pat"): 2, ("f2", "hat"): 1, (None, "pat"): 1}
-    summed = by_source_total = {}
+    summed = {}
     for (_, w), n in by.items():
-        by_source_total[w] = by_source_total.get(w, 0) + n
+        summed[w] = summed.get(w, 0) + n
     assert summed == counts
     ws = {r.word: r.n for r in TX.word_count(df).collect()}
     assert ws == {"pat": 4, "cat": 2, "hat": 1}
