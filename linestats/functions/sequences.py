@@ -4,7 +4,8 @@ Each predicate expects an array whose null elements were already removed
 (see :func:`without_nulls`); :mod:`linestats.operators.sequences` does that
 once per row into its own column, so that element look-ups inside the lambdas
 stay O(1).  A null array yields a null result.  Constants are keyword arguments
-whose defaults are the classic exercise values.  Remainders are signed (Java
+whose defaults are the usual ones (divisors 6, 10 and 15; 4 implies 3; a
+latch of four zeros).  Remainders are signed (Java
 ``%``), never ``pmod``.
 """
 

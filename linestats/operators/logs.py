@@ -88,8 +88,8 @@ def host_sum_count(lines: DataFrame, keys: Sequence[str] = ("host",)) -> DataFra
 def avg_bytes_per_host(lines: DataFrame, truncate: bool = True) -> DataFrame:
     """``host``, ``avg_bytes``: mean response size per host over parsed good lines.
 
-    ``truncate`` reproduces the integer division of the classic job (17 over 3
-    gives 5.0); otherwise the true mean.
+    ``truncate`` divides the integer sum by the count before widening, so the
+    mean truncates toward zero (17 over 3 gives 5.0); otherwise the true mean.
     """
     s = host_sum_count(lines)
     if truncate:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""DuckDB statements of what the named queries return.
 
 Each constant is an independent statement of one query over the same tables,
 registered as views under their names.  Tests run them with DuckDB and compare

@@ -1,4 +1,4 @@
-"""Batch jobs: read lines, compute, write the classic text outputs.
+"""Batch jobs: read lines, compute, write sorted key/value text outputs.
 
 Each job materializes its result once as a Parquet table in its work folder
 (below the shared checkpoint folder), renders the text output from that table

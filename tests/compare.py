@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL as multisets."""
+"""Helpers to compare Spark results with DuckDB statements of the expected rows, as multisets."""
 
 from __future__ import annotations
 
