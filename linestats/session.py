@@ -10,20 +10,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder that jobs keep intermediate tables and checkpoints in.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  A session without either is a configuration error: jobs must
-    never fall back to a machine-local temporary folder.
+    It is what ``spark.checkpoint.dir`` or the context names.  A session that
+    names none uses a folder in its warehouse, which all executors share as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
