@@ -48,7 +48,9 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text).alias("key"), text.alias("text"))
-    chunks = line_chunks(rows, one_in).select("id", "key", F.posexplode("chunks").alias("place", "chunk"))
+    # An outer explode: for a plain one, Catalyst pushes a filter on the chunks below
+    # the projections that make them, and so splits a text again for each of its lines.
+    chunks = line_chunks(rows, one_in).select("id", "key", F.posexplode_outer("chunks").alias("place", "chunk"))
     # Whether a chunk ends its text must not matter: its last line end is left out.
     chunks = chunks.withColumn("chunk", F.regexp_replace("chunk", "\n\\z", "")).where(F.contains("chunk", F.lit("\n")))
     chunks = chunks.withColumn("hash", F.xxhash64("chunk"))
