@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linestats.session import new_run_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -111,9 +111,9 @@ def spanning_links(n: int, near) -> list[tuple[int, int]]:
     return links
 
 
-def slices_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about ``SLICE_BYTES`` of text."""
-    size = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
-    part = np.cumsum(size) // SLICE_BYTES
+def slices_of(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``size`` bytes of text."""
+    lengths = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
     yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

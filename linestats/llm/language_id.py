@@ -90,7 +90,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in (part for whole in batches for part in slices_of(whole, "text")):
+        for batch in (part for whole in batches for part in slices_of(whole, "text", 1 << 20)):
             names = np.asarray(batch.column("lang").to_pylist(), dtype=object)
             doc, gram, many = gram_counts(batch.column("text").to_pylist())
             for name in set(names.tolist()):
@@ -123,7 +123,7 @@ def identify_language(
     names = np.array([*languages, UNKNOWN], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices_of(whole, "text")):
+        for batch in (part for whole in batches for part in slices_of(whole, "text", 1 << 20)):
             doc, gram, many = gram_counts(batch.column("text").to_pylist())
             size = np.sqrt(np.bincount(doc, many.astype(float) ** 2, batch.num_rows))
             products = np.zeros((batch.num_rows, len(languages) + 1))

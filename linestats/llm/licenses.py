@@ -117,7 +117,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
             signature = minhashes(hashes, len(hashes), 1)[:, 0]
             exact = {tuple(words[i : i + SHINGLE]) for i in range(len(hashes))}
             by_shape.setdefault(shape, []).append((name, k, signature, exact))
-        for batch in (part for whole in batches for part in slices_of(whole, "text")):
+        for batch in (part for whole in batches for part in slices_of(whole, "text", 1 << 20)):
             texts = [words_of(t) for t in batch.column("text").to_pylist()]
             ends = np.cumsum([len(t) for t in texts])
             words = [w for t in texts for w in t]

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from linestats.llm.common import slices_of, staged
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
+MARKS = ".,;:!?#$%&*"
 
 
 class PackedIds:
@@ -46,7 +47,12 @@ class PackedIds:
         self.model.no_padding()
         self.kind = "<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4"
         self.lower = len(self._encode(["A", "a"])) == 2 and len(set(self._encode(["A", "a"]))) == 1
-        self.known: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.model.model, "end_of_word_suffix", None)
+        self.ends = None
+        if suffix:
+            self.ends = np.zeros(self.model.get_vocab_size(), bool)
+            self.ends[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(words, add_special_tokens=False)
@@ -55,37 +61,57 @@ class PackedIds:
         ends = np.cumsum([len(one) * width for one in found]).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, words: list[str]) -> None:
-        # Letters and the stops or commas after them are always separate tokens.
-        known, split, parts = self.known, {}, set()
-        for word in words:
-            head = word.rstrip(".,")
-            if head != word and head.isalpha():
-                split[word] = (head, word[len(head) :])
-                parts.update(split[word])
-            else:
-                parts.add(word)
-        parts = list(parts.difference(known))
-        known.update(zip(parts, self._encode(parts)))
-        known.update((word, known[head] + known[tail]) for word, (head, tail) in split.items())
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """As :meth:`_encode`, for words of letters only.
+
+        If the vocabulary marks ends of words, many words are encoded as one text
+        and told apart by the marks.
+        """
+        if self.ends is None:
+            return self._encode(words)
+        texts = [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]
+        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(one.ids, self.kind) for one in found]) if found else np.zeros(0, self.kind)
+        ends = (np.flatnonzero(self.ends[ids]) + 1) * int(self.kind[-1])
+        if len(ends) != len(words):  # lower case can add a mark that is no letter
+            return self._encode(words)
+        ids, ends = ids.tobytes(), ends.tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; what is new is encoded and kept."""
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        ids = list(map(known.get, words))
+        places = [i for i, x in enumerate(ids) if x is None]
+        new = [words[i] for i in places]
+        # Letters and the marks after them are always separate tokens.
+        heads = [word.rstrip(MARKS) for word in new]
+        split = [(word, head, word[len(head) :]) for word, head in zip(new, heads) if head.isalpha()]
+        letters = {head for _, head, _ in split}.difference(known)
+        other = {word for word, head in zip(new, heads) if not head.isalpha()} | {tail for *_, tail in split}
+        for parts, encode in ((list(letters), self._encode_letters), (list(other.difference(known)), self._encode)):
+            known.update(zip(parts, encode(parts)))
+        known.update((word, known[head] + known[tail]) for word, head, tail in split if tail)
+        for i, word in zip(places, new):
+            ids[i] = known[word]
+        return ids
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lower else texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        ids = [self.known[w] for w in distinct]
+        ids = self._ids(coded.dictionary.to_pylist())
         # Gather every word's ids: first where each begins, then all of them at once.
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // int(self.kind[-1])
+        size = np.fromiter(map(len, ids), np.int32, len(ids)) // int(self.kind[-1])
         flat = np.frombuffer(b"".join(ids), self.kind)
-        first, which = np.cumsum(size) - size, coded.indices.to_numpy()
+        first, which = np.cumsum(size, dtype=np.int32) - size, coded.indices.to_numpy()
         many = size[which]
-        ends = np.concatenate([[0], np.cumsum(many)])
-        out = flat[np.repeat(first[which] - ends[:-1], many) + np.arange(ends[-1])].tobytes()
-        cuts = (ends[words.offsets.to_numpy() - words.offsets[0].as_py()] * int(self.kind[-1])).tolist()
+        ends = np.concatenate([[0], np.cumsum(many)]).astype(np.int32)
+        place = np.repeat(first[which] - ends[:-1], many)
+        place += np.arange(ends[-1], dtype=np.int32)
+        out = flat[place].tobytes()
+        cuts = (ends.astype(np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()] * int(self.kind[-1])).tolist()
         return [out[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
