@@ -70,12 +70,23 @@ def term_totals(counts: DataFrame) -> DataFrame:
 def window_totals(df: DataFrame, terms: str = "terms") -> DataFrame:
     """Row marginals ``term, total`` straight from the sequences.
 
-    ``total(t)`` is the sum of the window lengths of t's occurrences, so it is
-    computed per occurrence without exploding or aggregating the pairs; terms
-    whose windows are all empty get no row.
+    The windows of a term that is first at position ``p`` and occurs ``m`` times
+    in a sequence of ``L`` terms add up to ``L - p - m``.  Sorting the sequence's
+    terms with their positions puts the first occurrence in front, so each
+    occurrence adds a number and no window is built.  Terms whose windows are all
+    empty get no row.
     """
-    w = _windows(df, terms, ()).select("term", F.size("window").alias("__len"))
-    return w.where(F.col("__len") > 0).groupBy("term").agg(F.sum("__len").cast("long").alias("total"))
+    placed = F.array_sort(F.transform(terms, lambda t, i: F.struct(t.alias("term"), i.alias("pos"))))
+    rows = df.select(placed.alias("__placed"))
+
+    def share(x: Column, i: Column) -> Column:
+        first = (i == 0) | ~F.get("__placed", i - 1)["term"].eqNullSafe(x["term"])
+        length = F.when(first, F.size("__placed") - x["pos"]).otherwise(0) - 1
+        return F.struct(x["term"].alias("term"), length.alias("length"))
+
+    shares = rows.select(F.explode_outer(F.transform("__placed", share)).alias("s")).where("s.term is not null")
+    totals = shares.groupBy("s.term").agg(F.sum("s.length").cast("long").alias("total"))
+    return totals.where(F.col("total") > 0)
 
 
 def relative_frequency(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
@@ -90,7 +101,9 @@ def relative_frequency(counts: DataFrame, totals: DataFrame | None = None) -> Da
     """
     if totals is None:
         totals = term_totals(counts)
-    joined = counts.join(totals, on="term")
+    # A vocabulary has no size bound, and estimates of it are far too low after an
+    # explode: never broadcast it.
+    joined = counts.join(totals.hint("merge"), on="term")
     return joined.select(
         "term",
         "neighbor",

@@ -30,7 +30,7 @@ def classify_lines(df: DataFrame, value: str = "value", keep: Sequence[str] = ()
     shape = L.LogShape(F.col(value))
     parts = df.select(
         *keep,
-        shape.matched.alias("__m"),
+        F.coalesce(shape.matched, F.lit(False)).alias("__m"),
         shape.host.alias("__h"),
         shape.middle.alias("__mid"),
         shape.last.alias("__last"),
@@ -56,8 +56,8 @@ def parse_access_log(df: DataFrame, value: str = "value", keep: Sequence[str] =
     return c.where(F.col("status") == L.STATUS_OK).select(*keep, "host", "bytes")
 
 
-def once_per_line(df: DataFrame, line_id: str = "line_id") -> DataFrame:
-    """Keep one row per ``line_id``.
+def once_per_line(df: DataFrame) -> DataFrame:
+    """Keep one row of each redelivered line.
 
     Redelivered lines are exact copies of their row, so their parsed rows are
     equal too and a plain ``distinct`` over the narrow parsed columns removes

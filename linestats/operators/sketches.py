@@ -1,8 +1,8 @@
 """Approximate answers with stated error bounds.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard deviation well inside the requested error, so the sketch
-  is merged map-side and a hot group costs one small register array per task.
+* Distinct counts use Spark's HLL sketches.  A sketch is merged map-side and holds
+  a small group's values exactly, so only large groups are estimated, with a
+  relative standard deviation under 1%.
 * Heavy hitters use the Misra-Gries summary: every task keeps at most ``k``
   counters over its rows (bounded memory regardless of the vocabulary), and
   summaries are merged by adding counters.  Each estimate undercounts by at
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(
-    df: DataFrame, group: str, item: Column, rsd: float = 0.01, out: str = "est_distinct"
+    df: DataFrame, group: str, item: Column, log_registers: int = 14, out: str = "est_distinct"
 ) -> DataFrame:
-    """Estimated distinct ``item`` values per ``group`` (HyperLogLog++).
+    """Estimated distinct ``item`` values per ``group`` (HLL sketch).
 
     Rows whose item is null still create their group, with estimate 0.
     """
     return df.groupBy(group).agg(
-        F.approx_count_distinct(item, rsd=rsd).cast("double").alias(out)
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(item, F.lit(log_registers))), F.lit(0))
+        .cast("double")
+        .alias(out)
     )
 
 

@@ -58,6 +58,10 @@ def _read_buckets(spark, store, manifest, schema) -> DataFrame:
     )
 
 
+def _stored_buckets(spark, store, v) -> int:
+    return spark.read.parquet(f"{store}/v={v}/manifest").first()["buckets"]
+
+
 def _manifest(spark, store, v) -> list[tuple[int, int]]:
     # One row per bucket: bounded by the bucket count.
     rows = spark.read.parquet(f"{store}/v={v}/manifest").collect()
@@ -83,7 +87,8 @@ def apply_batches(
     """Apply every batch of ``rows`` not yet applied to the store.
 
     The table holds ``keys``, the summed ``values``, ``batches`` (distinct
-    batch ids that touched the key) and ``last_batch_id``.  Returns the table
+    batch ids that touched the key) and ``last_batch_id``.  ``buckets`` is fixed by
+    the first apply: choose it for the size the table will have; a later value is ignored.  Returns the table
     of the newest committed version.
     """
     keys, values = list(keys), list(values)
@@ -100,6 +105,7 @@ def apply_batches(
     else:
         ledger = spark.read.parquet(f"{store}/v={v}/ledger")
         manifest = _manifest(spark, store, v)
+        buckets = _stored_buckets(spark, store, v)
 
     fresh = rows.join(ledger, on=batch, how="left_anti")
     if fresh.isEmpty():
@@ -132,13 +138,14 @@ def apply_batches(
             F.max("last_batch_id").cast("long").alias("last_batch_id"),
         )
     )
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+    merged.repartition("bucket", *keys).write.mode("overwrite").partitionBy("bucket").parquet(
         f"{store}/data/v={nxt}"
     )
     new_manifest = {b: ver for b, ver in manifest}
     new_manifest.update({b: nxt for b in touched})
     spark.createDataFrame(
-        sorted(new_manifest.items()), "bucket int, version int"
+        [(b, ver, buckets) for b, ver in sorted(new_manifest.items())],
+        "bucket int, version int, buckets int",
     ).write.mode("overwrite").parquet(f"{store}/v={nxt}/manifest")
     new_ledger = ledger.unionByName(fresh.select(F.col(batch).cast("long")).distinct()).distinct()
     new_ledger.write.mode("overwrite").parquet(f"{store}/v={nxt}/ledger")

@@ -24,15 +24,15 @@ from linestats.operators import upsert as UP
 from linestats.plans import jobs as J
 from linestats.plans import render as R
 from linestats.session import new_run_dir
-from linestats.sources.tables import read_table, spread
+from linestats.sources.tables import read_table
 
 
 def _text_lines(spark, base_dir):
-    return spread(read_table(spark, base_dir, "text_lines"))
+    return read_table(spark, base_dir, "text_lines")
 
 
 def _log_lines(spark, base_dir):
-    return spread(read_table(spark, base_dir, "log_lines"))
+    return read_table(spark, base_dir, "log_lines")
 
 
 def _pieces(spark, base_dir):
@@ -196,7 +196,7 @@ def approx_distinct_words_by_file(spark: SparkSession, base_dir: str) -> DataFra
     """Estimated distinct tokens per file (HyperLogLog++, 1% standard error)."""
     lines = _text_lines(spark, base_dir)
     toks = lines.select("file", F.explode_outer(TF.whitespace_tokens(F.col("value"))).alias("word"))
-    return SK.approx_distinct(toks, "file", F.col("word"), rsd=0.01, out="est_distinct")
+    return SK.approx_distinct(toks, "file", F.col("word"), out="est_distinct")
 
 
 # ---------------------------------------------------------------- access logs
@@ -257,7 +257,7 @@ def approx_distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     shuffle is needed; the HyperLogLog++ sketches merge map-side per file.
     """
     good = LG.parse_access_log(_log_lines(spark, base_dir), keep=["file"])
-    return SK.approx_distinct(good, "file", F.col("host"), rsd=0.01, out="est_hosts")
+    return SK.approx_distinct(good, "file", F.col("host"), out="est_hosts")
 
 
 def combined_host_means(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,7 +385,7 @@ def purchase_flag_latch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _documents(spark, base_dir):
-    return spread(read_table(spark, base_dir, "documents"))
+    return read_table(spark, base_dir, "documents")
 
 
 def documents_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

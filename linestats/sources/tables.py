@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """``<base_dir>/<name>.parquet`` as a DataFrame (column pruning and filter
-    pushdown happen at the scan)."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+PARTITIONS_CONF = "linestats.input.partitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before per-row expansion.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """``<base_dir>/<name>.parquet`` as a DataFrame (column pruning and filter
+    pushdown happen at the scan).
 
-    A small table stored as one row group scans as a single task, so the
-    explode that follows (tokens, neighbour pairs) would run on one core.  When
-    the scan has fewer partitions than the default parallelism the rows are
-    redistributed round-robin; a large input, which already scans as many
-    tasks, is returned unchanged and costs no shuffle.
+    A Parquet row group is read by one task.  Where row groups are few and each
+    row makes much work, the session setting ``linestats.input.partitions`` deals
+    the rows to that many partitions; unset, nothing is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

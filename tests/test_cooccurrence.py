@@ -114,3 +114,14 @@ def test_freq_rounding_matches_formatter(spark):
     pts = spark.createDataFrame([(1, 80), (3, 80), (1, 16), (1, 2000), (1, 3), (1, 1)], "n long, d long")
     got = [r.f for r in pts.select(freq_of(F.col("n"), F.col("d")).alias("f")).collect()]
     assert got == [0.013, 0.037, 0.062, 0.0, 0.333, 1.0]
+
+
+def test_totals_of_a_very_long_line_match_its_pairs(spark):
+    from linestats.operators.cooccurrence import pair_counts, term_totals, window_totals
+
+    rows = [(["a", "b", "a", "c", "b", "a"],), (["x"],), ([],), (None,), (["d", "d", "e"],)]
+    df = spark.createDataFrame(rows, "terms array<string>")
+    assert sorted(map(tuple, window_totals(df).collect())) == sorted(map(tuple, term_totals(pair_counts(df)).collect()))
+    long = spark.createDataFrame([([f"t{i % 1000}" for i in range(100_000)],)], "terms array<string>")
+    got = dict(map(tuple, window_totals(long).collect()))
+    assert got["t0"] == 100_000 - 0 - 100 and got["t999"] == 100_000 - 999 - 100

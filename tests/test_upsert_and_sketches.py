@@ -59,3 +59,13 @@ def test_approx_distinct_within_five_percent(spark):
     assert abs(got["f1"] - 3000) <= 150
     assert abs(got["f2"] - 40) <= 2
     assert got["f3"] == 0
+
+
+def test_another_bucket_count_keeps_every_row(spark, scratch):
+    from linestats.operators.upsert import apply_batches
+
+    first = spark.createDataFrame([(1, f"k{i}", 1) for i in range(200)], "batch_id long, k string, n long")
+    second = spark.createDataFrame([(2, f"k{i}", 1) for i in range(10)], "batch_id long, k string, n long")
+    apply_batches(spark, f"{scratch}/store", first, ["k"], ["n"], buckets=16)
+    got = apply_batches(spark, f"{scratch}/store", second, ["k"], ["n"], buckets=5)
+    assert got.count() == 200 and got.groupBy().sum("n").first()[0] == 210
