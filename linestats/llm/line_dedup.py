@@ -71,11 +71,12 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     gone = repeated_chunks(docs, id_col, text_col, one_in).groupBy("key").agg(F.collect_set("place").alias("gone"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(row.alias("row"), row_key(id_col, text).alias("key"), text.alias("text"))
-    joined = rows.join(gone, "key", "left")
+    key = row_key(id_col, F.coalesce(F.col(text_col), F.lit("")))
+    joined = docs.select(row.alias("row"), key.alias("key")).join(gone, "key", "left")
     same = joined.where("gone is null").select("row.*")
-    cut = line_chunks(joined.where("gone is not null"), one_in)
+    # The text is taken out of the row after the join, so that it is shuffled once.
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    cut = line_chunks(joined.where("gone is not null").withColumn("text", text), one_in)
     kept = F.filter("chunks", lambda x, i: ~F.array_contains("gone", i))
     joined_again = F.array_join(kept, "")
     last_gone = F.array_contains("gone", F.size("chunks") - 1)
