@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestats.functions.numbers import freq_of
+from linestats.functions.ordering import utf16_key
 
 
 def _windows(df: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
@@ -113,6 +114,33 @@ def relative_frequency(counts: DataFrame, totals: DataFrame | None = None) -> Da
     )
 
 
+def top_neighbors(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent neighbours of each term: ``term, rank, neighbor, n, total, freq``.
+
+    Equal counts are ranked by neighbour in UTF-16 order.  Each task passes on at most
+    ``k`` rows of a term, so a term with very many neighbours never meets in one task.
+    ``counts`` is read twice; pass a materialized table.
+    """
+    order = Window.partitionBy("term").orderBy(F.col("n").desc(), utf16_key(F.col("neighbor")))
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    freq = freq_of(F.col("n"), F.col("total")).alias("freq")
+    return top.join(term_totals(counts).hint("merge"), "term").select("term", "rank", "neighbor", "n", "total", freq)
+
+
+def pair_lift(counts: DataFrame) -> DataFrame:
+    """How much more often than chance each pair occurs: ``term, neighbor, n, total,
+    neighbor_total, lift`` with ``lift = n * P / (total * neighbor_total)``, where ``P``
+    is the sum of all ``n``.  ``counts`` is read several times; pass a materialized table.
+    """
+    into = counts.groupBy("neighbor").agg(F.sum("n").cast("long").alias("neighbor_total"))
+    # One row: the grand total.
+    whole = F.broadcast(counts.agg(F.sum("n").cast("double").alias("__p")))
+    joined = counts.join(term_totals(counts).hint("merge"), "term").join(into.hint("merge"), "neighbor").crossJoin(whole)
+    # Doubles, so that large counts don't overflow.
+    lift = F.col("n") * F.col("__p") / (F.col("total").cast("double") * F.col("neighbor_total"))
+    return joined.select("term", "neighbor", "n", "total", "neighbor_total", lift.alias("lift"))
+
+
 def occurrence_stripes(df: DataFrame, terms: str = "terms", keep: Sequence[str] = ()) -> DataFrame:
     """One neighbour-count map per term occurrence with a non-empty window:
     ``keep``, ``pos``, ``term``, ``stripe``.

@@ -106,6 +106,62 @@ def ingest_lines(log_lines: DataFrame) -> DataFrame:
     return once_per_line(c.select("line_id", "file", "line_no", "host", "bytes", "status"))
 
 
+def parsed_lines(log_lines: DataFrame) -> DataFrame:
+    """Every distinct line with its outcome: ``line_id``, ``file``, ``line_no`` (those
+    the input has), ``host``, ``bytes``, ``status`` and ``value``.
+
+    ``value`` is kept for lines that are not 'ok' only, so a table of these rows
+    serves both the statistics and the quarantine without a second parse.
+    """
+    keep = [c for c in ("line_id", "file", "line_no") if c in log_lines.columns]
+    c = classify_lines(log_lines, keep=[*keep, "value"])
+    bad = F.when(F.col("status") != L.STATUS_OK, F.col("value"))
+    return once_per_line(c.select(*keep, "host", "bytes", "status", bad.alias("value")))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good lines of a :func:`parsed_lines` table, and its quarantine in the
+    form of :func:`rejected_lines`."""
+    ids = [c for c in parsed.columns if c not in ("host", "bytes", "status", "value")]
+    good = parsed.where(F.col("status") == L.STATUS_OK).select(*ids, "host", "bytes")
+    bad = parsed.where(F.col("status") != L.STATUS_OK)
+    return good, bad.select(*ids, "value", F.col("status").alias("reason"))
+
+
+def byte_quantiles(lines: DataFrame, points: Sequence[float] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """``host``, ``n`` and one column per point (``p50``, ``p95``, ...): byte counts that
+    occur among the host's good lines, at most 1% of ``n`` away in rank.
+
+    The summaries behind them are of bounded size and merge map-side, so a host
+    with many lines costs one small row per task.
+    """
+    found = lines.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("bytes", list(points), 1000).alias("__q")
+    )
+    return found.select("host", "n", *[F.col("__q")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(points)])
+
+
+def deliveries(lines: DataFrame) -> DataFrame:
+    """What an all-or-nothing load does with each delivery (``file`` and ``hour``).
+
+    ``lines`` are distinct parsed lines.  One 'bad_bytes' line fails its delivery;
+    'no_match' lines are skipped.  Columns: ``file``, ``hour``, ``loaded``, ``n``,
+    ``sum_bytes`` (both 0 if nothing is loaded) and ``bad_line_id``, the first bad line.
+    """
+    ok = F.col("status") == L.STATUS_OK
+    bad = F.when(F.col("status") == L.STATUS_BAD_BYTES, F.struct("line_no", "line_id"))
+    found = lines.groupBy("file", "hour").agg(
+        F.min(bad).alias("__bad"), F.count(F.when(ok, 1)).alias("__n"), F.sum(F.when(ok, F.col("bytes"))).alias("__s")
+    )
+    loaded = F.col("__bad").isNull()
+    return found.select(
+        "file", "hour", loaded.alias("loaded"),
+        F.when(loaded, F.col("__n")).otherwise(0).cast("long").alias("n"),
+        F.coalesce(F.when(loaded, F.col("__s")), F.lit(0)).cast("long").alias("sum_bytes"),
+        F.col("__bad.line_id").alias("bad_line_id"),
+    )
+
+
 def rejected_lines(log_lines: DataFrame) -> DataFrame:
     """Lines the mean cannot use: ``line_id``, ``file``, ``line_no``, ``value``,
     ``reason`` ('no_match' or 'bad_bytes'), one row per ``line_id``.  Columns

@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linestats.session import new_run_dir
+
 
 def approx_distinct(
     df: DataFrame, group: str, item: Column, log_registers: int = 14, out: str = "est_distinct"
@@ -86,7 +88,10 @@ def heavy_hitters(
     summaries = df.select(items.alias("items")).mapInArrow(
         _misra_gries(k), "item string, cnt long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("cnt").cast("long").alias("est"))
+    # Stored, because both the items and the total are read from it.
+    path = new_run_dir(df.sparkSession, "heavy_hitters")
+    summaries.groupBy("item").agg(F.sum("cnt").cast("long").alias("est")).write.parquet(path)
+    merged = df.sparkSession.read.schema("item string, est long").parquet(path)
     total = merged.where(F.col("item").isNull()).select(F.col("est").alias("__total"))
     # One row: the grand total, broadcast to every task.
     found = merged.where(F.col("item").isNotNull()).crossJoin(F.broadcast(total))

@@ -79,3 +79,18 @@ def clean_word_count_by(df: DataFrame, by: str, col: str = "value") -> DataFrame
     A null ``by`` forms its own group.
     """
     return count_words(clean_words(df, col, keep=[by]), by=[by])
+
+
+def word_weights(counts: DataFrame, source: str = "file") -> DataFrame:
+    """Weigh each word of a file by how typical it is of that file (tf-idf).
+
+    ``counts`` has ``source, word, n`` and is read several times; pass a materialized
+    table.  Adds ``files``, the number of files with the word, and ``weight``, which is
+    ``n * ln(F / files)`` for ``F`` files in all: 0 for a word that every file has.
+    """
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # One row: the number of files.
+    whole = F.broadcast(counts.select(source).distinct().agg(F.count(F.lit(1)).alias("__all")))
+    joined = counts.join(files.hint("merge"), "word").crossJoin(whole)
+    weight = F.col("n") * F.log(F.col("__all") / F.col("files"))
+    return joined.select(source, "word", "n", "files", weight.alias("weight"))

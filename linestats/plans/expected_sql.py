@@ -423,3 +423,45 @@ WITH {_path_pairs(_DISTINCT_EVENTS, 'actor_id', 'ts, event_id', 'term')}, {_rel_
 SELECT term, any_value(total) AS total, map_from_entries(list(struct_pack(k := neighbor, v := freq))) AS stripe
 FROM _rf GROUP BY term
 """
+
+# ------------------------------------------- associations, weights, deliveries
+
+TOP_NEIGHBORS = f"""
+WITH c AS ({PAIR_RELATIVE_FREQUENCY_ROWS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY n DESC, {_utf16_key('neighbor')}) AS place FROM c)
+SELECT term, CAST(place AS INTEGER) AS rank, neighbor, n, total, freq FROM r WHERE place <= 10
+"""
+
+PAIR_LIFT = f"""
+WITH c AS ({PAIR_COUNTS}),
+s AS (SELECT *, sum(n) OVER (PARTITION BY term) AS total, sum(n) OVER (PARTITION BY neighbor) AS neighbor_total,
+             sum(n) OVER () AS p FROM c)
+SELECT term, neighbor, n, total, neighbor_total,
+       n * p::DOUBLE / (total::DOUBLE * neighbor_total::DOUBLE) AS lift
+FROM s
+"""
+
+FILE_WORD_WEIGHTS = f"""
+WITH c AS ({CLEAN_WORD_COUNTS_BY_FILE}),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c)
+SELECT file, word, n, files, n * ln((SELECT count(DISTINCT file) FROM c)::DOUBLE / files) AS weight FROM s
+"""
+
+HOST_DAY_ROLLUP = """
+SELECT host, sum(sum_bytes)::BIGINT AS sum_bytes, sum(n)::BIGINT AS n,
+       CASE WHEN sum(n) <> 0 THEN (sum(sum_bytes)::BIGINT // sum(n)::BIGINT)::DOUBLE END AS mean_bytes
+FROM host_summaries WHERE day BETWEEN DATE '2026-03-02' AND DATE '2026-03-05' GROUP BY host
+"""
+
+STRICT_LOG_LOAD = f"""
+WITH l AS ({INGESTED_LOG_LINES}),
+h AS (SELECT DISTINCT line_id, date_trunc('hour', arrived::TIMESTAMP) AS hour FROM log_lines),
+d AS (
+  SELECT l.file, h.hour, (list(l.line_id ORDER BY l.line_no, l.line_id) FILTER (WHERE status = 'bad_bytes'))[1] AS bad_line_id,
+         count(*) FILTER (WHERE status = 'ok') AS n_ok, sum(bytes) FILTER (WHERE status = 'ok') AS s
+  FROM l JOIN h USING (line_id) GROUP BY l.file, h.hour
+)
+SELECT file, hour, bad_line_id IS NULL AS loaded, CASE WHEN bad_line_id IS NULL THEN n_ok ELSE 0 END AS n,
+       CASE WHEN bad_line_id IS NULL THEN coalesce(s, 0)::BIGINT ELSE 0 END AS sum_bytes, bad_line_id
+FROM d
+"""

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linestats.functions import logs as LF
 from linestats.functions.ordering import utf16_key
 from linestats.operators import cooccurrence as C
 from linestats.operators import logs as LG
 from linestats.operators import text as TX
 from linestats.plans import render as R
+from linestats.session import new_run_dir
 from linestats.sources.text_output import check_output_path, write_sorted_lines
 
 
@@ -62,10 +64,9 @@ def avg_bytes_per_host_job(
     """
     check_output_path(log_lines, output)
     check_output_path(log_lines, quarantine)
-    LG.rejected_lines(log_lines).write.mode("overwrite").parquet(quarantine)
-    means = materialize(
-        LG.avg_bytes_per_host(LG.good_lines(log_lines), truncate=truncate), f"{workdir}/host_means"
-    )
+    good, bad = LG.split_parsed(materialize(LG.parsed_lines(log_lines), f"{workdir}/parsed_lines"))
+    bad.write.mode("overwrite").parquet(quarantine)
+    means = materialize(LG.avg_bytes_per_host(good, truncate=truncate), f"{workdir}/host_means")
     write_sorted_lines(
         means, R.kv_line(F.col("host"), F.col("avg_bytes")), output, [utf16_key(F.col("host"))],
         guard_inputs=log_lines,
@@ -148,11 +149,39 @@ def access_log_ingest_job(log_lines: DataFrame, table: str, quarantine: str) ->
     of lines that are not 'ok'.  A rerun replaces both."""
     check_output_path(log_lines, table)
     check_output_path(log_lines, quarantine)
-    parsed = materialize(LG.ingest_lines(log_lines), table)
-    # Bad lines are filtered before their own de-duplication, so this second
-    # pass shuffles only the few rejected lines.
-    LG.rejected_lines(log_lines).write.mode("overwrite").parquet(quarantine)
-    return parsed
+    work = new_run_dir(log_lines.sparkSession, "parsed_log_lines")
+    parsed = materialize(LG.parsed_lines(log_lines), work)
+    LG.split_parsed(parsed)[1].write.mode("overwrite").parquet(quarantine)
+    return materialize(parsed.drop("value"), table)
+
+
+class BadByteCount(ValueError):
+    """A strict load met a line whose byte count is not a number."""
+
+
+def strict_log_load_job(log_lines: DataFrame, table: str, workdir: str, strict: bool = False) -> DataFrame:
+    """Load hourly deliveries of log lines all or nothing into ``table`` (``host``, ``bytes``).
+
+    A delivery is what a ``file`` got in one UTC hour of ``arrived``.  A bad byte
+    count fails its whole delivery, of which nothing is written; with ``strict`` it
+    raises :class:`BadByteCount` before anything is written to ``table``.  A rerun replaces
+    the table.  Returns one row per delivery, see :func:`linestats.operators.logs.deliveries`.
+    """
+    check_output_path(log_lines, table)
+    check_output_path(log_lines, workdir)
+    seconds = F.unix_timestamp("arrived")
+    timed = log_lines.withColumn("hour", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))))
+    lines = LG.classify_lines(timed, keep=["line_id", "file", "line_no", "hour"]).drop("middle")
+    lines = materialize(LG.once_per_line(lines), f"{workdir}/parsed_lines")
+    found = materialize(LG.deliveries(lines), f"{workdir}/deliveries")
+    if strict:
+        failed = found.where(~F.col("loaded")).select("file", "hour", "bad_line_id").first()
+        if failed is not None:
+            raise BadByteCount(f"line {failed.bad_line_id} of {failed.file!r}, delivered in the hour of {failed.hour}")
+    good = lines.where(F.col("status") == LF.STATUS_OK)
+    loaded = good.join(found.where("loaded").select("file", "hour"), ["file", "hour"], "left_semi")
+    loaded.select("host", "bytes").write.mode("overwrite").parquet(table)
+    return found
 
 
 def host_day_summary_job(log_lines: DataFrame, table: str) -> DataFrame:

@@ -199,6 +199,26 @@ def approx_distinct_words_by_file(spark: SparkSession, base_dir: str) -> DataFra
     return SK.approx_distinct(toks, "file", F.col("word"), out="est_distinct")
 
 
+def _stored_pair_counts(spark, base_dir, name):
+    return J.materialize(_text_pair_counts(spark, base_dir), new_run_dir(spark, name))
+
+
+def top_pairs_per_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent neighbours of each term, with their relative frequencies."""
+    return C.top_neighbors(_stored_pair_counts(spark, base_dir, "top_pairs_per_term"), k=10)
+
+
+def pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more often than chance each directed neighbour pair occurs."""
+    return C.pair_lift(_stored_pair_counts(spark, base_dir, "pair_lift"))
+
+
+def file_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean words of each file, weighed against all other files (tf-idf)."""
+    counts = J.materialize(word_count_by_file(spark, base_dir), new_run_dir(spark, "file_word_weights"))
+    return TX.word_weights(counts)
+
+
 # ---------------------------------------------------------------- access logs
 
 
@@ -260,6 +280,17 @@ def approx_distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SK.approx_distinct(good, "file", F.col("host"), out="est_hosts")
 
 
+def host_byte_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile of response bytes per host, within 1% in rank."""
+    return LG.byte_quantiles(LG.good_lines(_log_lines(spark, base_dir)))
+
+
+def strict_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly deliveries of log lines, loaded all or nothing."""
+    run = new_run_dir(spark, "strict_log_load")
+    return J.strict_log_load_job(_log_lines(spark, base_dir), f"{run}/loaded", f"{run}/work")
+
+
 def combined_host_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-host truncated means over raw lines plus earlier partial summaries."""
     fresh = LG.host_sum_count(LG.good_lines(_log_lines(spark, base_dir)))
@@ -280,6 +311,14 @@ def host_day_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.merge_means(read_table(spark, base_dir, "host_summaries"), ["host", "day"])
 
 
+def host_day_rollup(
+    spark: SparkSession, base_dir: str, first: str = "2026-03-02", last: str = "2026-03-05"
+) -> DataFrame:
+    """Weighted truncated mean per host over the days from ``first`` to ``last``."""
+    days = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return K.merge_means(read_table(spark, base_dir, "host_summaries").where(days), ["host"])
+
+
 def _offer_twice(spark, store, rows, keys, values):
     """Apply the lower half of the batches, then offer every batch again: the
     second offer applies only the rest, which shows re-offers change nothing."""
