@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linestats.llm.common import by_group, groups_of, meeting_groups, spanning_links, staged
+from linestats.llm.common import by_group, groups_of, meeting_groups, row_key, spanning_links, staged
 from linestats.llm.components import connected_components
 
 WORD = re.compile(rb"[^ \t-\r]+")
@@ -53,16 +53,19 @@ def simhash(text: bytes, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fp``: the fingerprint of every row, as a signed 64-bit number."""
-    kinds = pa.schema([("doc_id", pa.int64()), ("fp", pa.int64())])
+    """``doc_id, key, fp``: id, row key and fingerprint (a signed 64-bit number) of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [simhash(t.as_py(), shingle) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.array(found, "<u8").view("<i8"))], schema=kinds)
+            prints = pa.array(np.array(found, "<u8").view("<i8"))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("key"), prints], names=["doc_id", "key", "fp"])
 
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).mapInArrow(compute, "doc_id long, fp long")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), row_key(id_col, text).alias("key"), text.cast("binary").alias("text")
+    )
+    return rows.mapInArrow(compute, "doc_id long, key struct<a:long,b:long>, fp long")
 
 
 class VantagePointTree:
@@ -154,10 +157,11 @@ def close_fingerprints(points: DataFrame, radius: int, blocks: int | None = None
 def near_duplicates(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, fp, component_id`` for every row of ``docs``.
+    """``doc_id, key, fp, component, component_id`` for every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
-    ``component_id`` is the smallest id that links reach.  Texts without words
+    ``component`` is the smallest fingerprint that links reach, and ``component_id``
+    the smallest id.  ``key`` is the row's key.  Texts without words
     (null and empty ones too) have fingerprint 0 and are linked like any other.
     Repeated rows are linked with each other; a null id is never the smallest.
     """
@@ -169,20 +173,21 @@ def near_duplicates(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
     firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = classes.join(firsts, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    classes = classes.join(firsts, "component").select("fp", "component", "component_id")
+    return prints.join(classes, "fp").select("doc_id", "key", "fp", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of near-duplicates.
+    """One row of each group of near-duplicates: the one with the smallest id.
 
-    Of rows with the same smallest id, one stays; rows without an id stay only
-    if no row of their group has one.  All columns are returned unchanged.
+    Rows without an id come last in their group.  Different texts that share an id,
+    or that have none, are told apart; of rows that agree in id and text, one stays.
+    All columns are returned unchanged.
     """
     groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    first = groups.groupBy("component").agg(F.min(order).alias("first")).select("first.key")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    ids = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("id"))
-    kept = ids.join(first, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-    one = kept.groupBy("id").agg(F.any_value("row").alias("row"))
-    return one.select("row.*")
+    key = row_key(id_col, F.coalesce(F.col(text_col), F.lit("")))
+    kept = docs.select(row.alias("row"), key.alias("key")).join(first, "key", "left_semi")
+    return kept.groupBy("key").agg(F.any_value("row").alias("row")).select("row.*")

@@ -121,6 +121,14 @@ def test_simhash_groups(docs, nothing):
     assert simhash_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_ids(spark):
+    """Different texts without an id, or with the same id, are not each other's copies."""
+    rows = [(None, prose(30, 80)), (None, prose(31, 80)), (5, prose(32, 80)), (5, prose(33, 80)), (5, prose(33, 80)), (6, prose(30, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.keep_one_of_each(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[1], rows[2], rows[3], rows[5]])
+
+
 def test_vantage_point_search_finds_all_close_pairs():
     rng = np.random.default_rng(0)
     points = rng.integers(0, 1 << 63, 900, dtype=np.uint64)
