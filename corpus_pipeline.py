@@ -35,8 +35,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    # Ids can be missing or shared by different texts, so a row is known by a hash of both.
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", F.lit("/"), "text"))
+    leaks = decontamination.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="__row")
+    leaked = leaks.select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(leaked, "__row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
