@@ -74,8 +74,21 @@ def truncated_mean(total: Column, count: Column) -> Column:
 
 
 def java_double_string(value: Column) -> Column:
-    """Render a double as the JVM prints it ('5.0', '0.333', '1.2345678E7')."""
-    return value.cast("double").cast("string")
+    """Render a double as the JVM prints it ('5.0', '0.333', '1.2345678E7').
+
+    Whole numbers from 2**53 up to 2**63 get the shortest text that reads back as the same
+    double; older JVMs print too many digits for some of them.
+    """
+    value = value.cast("double")
+    size = F.abs(value)
+    whole = size.try_cast("long").cast("decimal(20,0)")
+    # Doubles of this size lie at most 1024 apart, so four digits at most can be spared.
+    rounded = [F.round(whole, -spared).cast("decimal(20,0)") for spared in (4, 3, 2, 1)]
+    near = F.coalesce(*[F.when(r.cast("double") == size, r) for r in rounded], whole).cast("string")
+    rest = F.regexp_replace(F.substring(near, 2, 20), "(?<=.)0+$", "")
+    sign = F.when(value < 0, "-").otherwise("")
+    text = F.concat(sign, F.substring(near, 1, 1), F.lit("."), rest, F.lit("E"), F.length(near) - 1)
+    return F.when((size >= 2.0**53) & (size < 2.0**63), text).otherwise(value.cast("string"))
 
 
 @lru_cache(maxsize=1)

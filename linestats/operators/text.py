@@ -81,6 +81,19 @@ def clean_word_count_by(df: DataFrame, by: str, col: str = "value") -> DataFrame
     return count_words(clean_words(df, col, keep=[by]), by=[by])
 
 
+def replace_word_counts(stored: DataFrame, lines: DataFrame, source: str = "source") -> DataFrame:
+    """Word counts per file after the files of ``lines`` were read again.
+
+    ``stored`` has ``source, word, n``; ``lines`` has ``source, value`` and holds whole
+    files.  Their new counts take the place of all they had, so words that a file lost
+    go.  Other files keep their counts.  Adds ``refreshed``: whether the count is new.
+    """
+    again = lines.select(source).distinct()
+    kept = stored.select(source, "word", "n").join(again, source, "left_anti")
+    fresh = clean_word_count_by(lines, source)
+    return kept.withColumn("refreshed", F.lit(False)).unionByName(fresh.withColumn("refreshed", F.lit(True)))
+
+
 def word_weights(counts: DataFrame, source: str = "file") -> DataFrame:
     """Weigh each word of a file by how typical it is of that file (tf-idf).
 

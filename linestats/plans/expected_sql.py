@@ -287,6 +287,12 @@ SELECT source, word, CAST(sum(n) AS BIGINT) AS n, count(DISTINCT batch_id) AS ba
 FROM word_tallies GROUP BY source, word
 """
 
+WORD_COUNT_REFRESH = f"""
+SELECT source, word, CAST(sum(n) AS BIGINT) AS n, false AS refreshed FROM word_tallies
+WHERE source NOT IN (SELECT file FROM text_lines) GROUP BY source, word
+UNION ALL SELECT file, word, n, true FROM ({CLEAN_WORD_COUNTS_BY_FILE})
+"""
+
 # --------------------------------------------------------------- sequences
 
 

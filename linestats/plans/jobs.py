@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linestats.functions import logs as LF
+from linestats.functions.numbers import java_double_string
 from linestats.functions.ordering import utf16_key
 from linestats.operators import cooccurrence as C
 from linestats.operators import logs as LG
@@ -68,7 +69,7 @@ def avg_bytes_per_host_job(
     bad.write.mode("overwrite").parquet(quarantine)
     means = materialize(LG.avg_bytes_per_host(good, truncate=truncate), f"{workdir}/host_means")
     write_sorted_lines(
-        means, R.kv_line(F.col("host"), F.col("avg_bytes")), output, [utf16_key(F.col("host"))],
+        means, R.kv_line(F.col("host"), java_double_string(F.col("avg_bytes"))), output, [utf16_key(F.col("host"))],
         guard_inputs=log_lines,
     )
     return means
@@ -184,6 +185,14 @@ def strict_log_load_job(log_lines: DataFrame, table: str, workdir: str, strict:
     return found
 
 
+def word_count_refresh_job(stored: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """Write the per-file word counts of ``stored``, brought up to date for the files of
+    ``lines``, to ``table``, which must be another one than ``stored`` is read from."""
+    check_output_path(stored, table)
+    check_output_path(lines, table)
+    return materialize(TX.replace_word_counts(stored, lines), table)
+
+
 def host_day_summary_job(log_lines: DataFrame, table: str) -> DataFrame:
     """Write ``host, day, sum_bytes, n`` over distinct good lines; a rerun
     replaces the table."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestats.functions import text as TF
+from linestats.functions.numbers import java_double_string
 from linestats.functions.ordering import utf16_key
 from linestats.operators import cooccurrence as C
 from linestats.operators import keyed as K
@@ -267,7 +268,7 @@ def host_mean_output_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines the per-host mean job writes, in order: ``pos``, ``line``."""
     means = LG.avg_bytes_per_host(LG.good_lines(_log_lines(spark, base_dir)))
     ranked = K.with_position(means, [utf16_key(F.col("host"))])
-    return ranked.select("pos", R.kv_line(F.col("host"), F.col("avg_bytes")).alias("line"))
+    return ranked.select("pos", R.kv_line(F.col("host"), java_double_string(F.col("avg_bytes"))).alias("line"))
 
 
 def approx_distinct_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,6 +344,14 @@ def word_tally_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("source", "word", "n", "batches", "last_batch_id")
 
 
+def word_count_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored per-file word counts, with those of files that were read again replaced."""
+    tallies = read_table(spark, base_dir, "word_tallies")
+    stored = tallies.groupBy("source", "word").agg(F.sum("n").cast("long").alias("n"))
+    lines = _text_lines(spark, base_dir).withColumnRenamed("file", "source")
+    return J.word_count_refresh_job(stored, lines, new_run_dir(spark, "word_count_refresh"))
+
+
 # ---------------------------------------------------------------- sequences
 
 

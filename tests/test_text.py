@@ -1,5 +1,8 @@
+import random
+
 from pyspark.sql import functions as F
 
+from linestats.functions.numbers import java_double_string
 from linestats.operators import text as TX
 
 
@@ -54,3 +57,25 @@ def test_word_count_and_by_source(spark):
     assert summed == counts
     ws = {r.word: r.n for r in TX.word_count(df).collect()}
     assert ws == {"pat": 4, "cat": 2, "hat": 1}
+
+
+def test_files_read_again_replace_their_counts(spark):
+    stored = spark.createDataFrame([("a", "old", 3), ("a", "cat", 9), ("b", "cat", 2), ("gone", "x", 1)], "source string, word string, n long")
+    lines = spark.createDataFrame([("a", "Cat cat"), ("gone", None), ("new", "dog")], "source string, value string")
+    want = [("a", "cat", 2, True), ("b", "cat", 2, False), ("new", "dog", 1, True)]
+    once = TX.replace_word_counts(stored, lines)
+    assert sorted(map(tuple, once.collect())) == want
+    assert sorted(map(tuple, TX.replace_word_counts(once, lines).collect())) == want
+
+
+def test_large_doubles_have_their_shortest_text(spark):
+    rng = random.Random(5)
+    values = [float(rng.randrange(2**53, 2**63) * rng.choice((1, -1))) for _ in range(5000)]
+    values += [5.0, 0.333, 12345678.0, 1e16, 2.0**53, 2.0**63, 1e22]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", java_double_string(F.col("v")).alias("s"))
+    for v, s in rows.collect():
+        assert float(s) == v
+        if abs(v) >= 2**53:
+            digits = repr(v).lstrip("-").split("e")[0].removesuffix(".0").replace(".", "").rstrip("0")
+            assert s.lstrip("-").split("E")[0].removesuffix(".0").replace(".", "").rstrip("0") == digits
+    assert [r.s for r in rows.collect()][5000:5004] == ["5.0", "0.333", "1.2345678E7", "1.0E16"]
