@@ -1,85 +1,88 @@
-"""Removal of multi-line chunks that other documents have already.
+"""Removal of multi-line passages that other documents have already.
 
-Chunk borders depend on the lines around them only: a hash rolls over the hashes
-of two neighbouring lines, and its value decides whether a chunk ends there.
-Lines that are inserted or removed elsewhere so leave the borders, and the chunks
-between them, as they were.
+A passage is told by its pairs of neighbouring lines: where a pair occurs earlier,
+both of its lines go.  So a repeated passage begins and ends where its content does,
+whatever lines surround it and however short it is, from two lines on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linestats.llm.common import row_key, staged
 
-MARK, ESCAPE = "\x01.", "\x01,"
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _marked(lines: Column, hashes: Column, one_in: int) -> Column:
-    """The lines joined again, with a mark in front of each chunk but the first."""
 
-    def ends(i: Column) -> Column:
-        pair = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-        return F.pmod(pair, F.lit(one_in)) == 0
+def text_lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines after it; they join with line ends."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-    # A border right after another one is skipped: chunks inside a text have two lines at least.
-    border = lambda i: (i > 1) & ends(i - 1) & ~ends(i - 2)
-    return F.array_join(F.transform(lines, lambda x, i: F.when(border(i), F.concat(F.lit(MARK), x)).otherwise(x)), "\n")
 
+def _bare(line: Column) -> Column:
+    """A line without the blank lines after it."""
+    return F.substring_index(line, "\n", 1)
 
-def line_chunks(rows: DataFrame, one_in: int = 3) -> DataFrame:
-    """``rows`` without ``text``, with an array ``chunks`` that joins to the text.
 
-    Chunks keep their line ends, so they join without a separator.
-    """
-    lines = F.split(F.replace("text", F.lit("\x01"), F.lit(ESCAPE)), "\n")
-    cut = rows.withColumn("__lines", lines).withColumn("__hashes", F.transform("__lines", lambda x: F.xxhash64(x)))
-    marked = _marked(F.col("__lines"), F.col("__hashes"), one_in)
-    chunks = F.transform(F.split(marked, "\x01\\."), lambda x: F.replace(x, F.lit(ESCAPE), F.lit("\x01")))
-    return cut.withColumn("chunks", chunks).drop("__lines", "__hashes", "text")
+def _pair_hashes(lines: Column) -> Column:
+    """A hash of every two neighbouring lines; null if the first is blank."""
+    one = F.transform(lines, lambda x: F.when(_bare(x).rlike(r"\S"), F.xxhash64(_bare(x))))
+    pair = lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a, b))
+    return _with(one, lambda h: F.zip_with(h, F.slice(h, 2, F.size(h)), pair))
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_in: int = 3) -> DataFrame:
-    """``key, place``: the chunks to remove.
+def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``key, place``: the line pairs to remove, by the place of their first line.
 
-    A chunk of several lines is removed where the same bytes occur earlier, in the
-    order of id and place.  The first occurrence stays.
+    A pair goes where the same bytes occur earlier, in the order of id and place.
+    The first occurrence stays, and so does a pair that shares a line with it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text).alias("key"), text.alias("text"))
-    # An outer explode: for a plain one, Catalyst pushes a filter on the chunks below
-    # the projections that make them, and so splits a text again for each of its lines.
-    chunks = line_chunks(rows, one_in).select("id", "key", F.posexplode_outer("chunks").alias("place", "chunk"))
-    # Whether a chunk ends its text must not matter: its last line end is left out.
-    chunks = chunks.withColumn("chunk", F.regexp_replace("chunk", "\n\\z", "")).where(F.contains("chunk", F.lit("\n")))
-    chunks = chunks.withColumn("hash", F.xxhash64("chunk"))
-    often = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    again = staged(chunks.join(often, "hash"), "repeated-chunks")
-    # Grouped and joined by the chunk itself, that is, by its bytes.
-    first = again.groupBy("hash", "chunk").agg(F.min(F.struct("id", "key", "place")).alias("first"))
-    later = again.join(first, ["hash", "chunk"]).where(~F.struct("id", "key", "place").eqNullSafe(F.col("first")))
-    return later.select("key", "place")
-
-
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_in: int = 3) -> DataFrame:
-    """All rows and columns of ``docs``, with repeated chunks cut out of the text.
-
-    Single lines are never removed.  A document that has nothing new keeps its row
-    and its id, with what single lines it has, or an empty text.  Null texts stay
-    null.  Rows that agree in id and text count as one document.
+    # An outer explode: for a plain one, Catalyst adds a filter that splits each text again.
+    pairs = rows.select("key", F.posexplode_outer(_pair_hashes(text_lines(F.col("text")))).alias("place", "hash"))
+    pairs = staged(pairs.where("hash is not null"), "line-pairs")
+    often = pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    places = pairs.join(often, "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
+
+    def pair_at(lines: Column) -> Column:
+        both = lambda i: F.concat(_bare(F.get(lines, i)), F.lit("\n"), _bare(F.get(lines, i + 1)))
+        return F.transform("places", lambda i: F.struct(i.alias("place"), both(i).alias("pair")))
+
+    found = F.explode_outer(_with(text_lines(F.col("text")), pair_at)).alias("found")
+    again = staged(rows.join(places, "key").select("id", "key", found).select("id", "key", "found.*"), "repeated-pairs")
+    # Grouped and joined by the lines themselves, that is, by their bytes.
+    first = again.groupBy("pair").agg(F.min(F.struct("id", "key", "place")).alias("first"))
+    apart = (F.col("key") != F.col("first.key")) | (F.col("place") > F.col("first.place") + 1)
+    return again.join(first, "pair").where(apart).select("key", "place")
+
+
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, without the passages that occur earlier.
+
+    A passage has two lines at least, not counting blank ones; a single line that
+    repeats stays.  What occurs earlier is judged by the texts as they come in, so the
+    first occurrence of every line stays.  A document that has nothing new keeps its
+    row and its id, with an empty text.  Null texts stay null.  Rows that agree in id
+    and text count as one document.
     """
-    gone = repeated_chunks(docs, id_col, text_col, one_in).groupBy("key").agg(F.collect_set("place").alias("gone"))
+    gone = repeated_pairs(docs, id_col, text_col).groupBy("key").agg(F.collect_set("place").alias("gone"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     key = row_key(id_col, F.coalesce(F.col(text_col), F.lit("")))
     joined = docs.select(row.alias("row"), key.alias("key")).join(gone, "key", "left")
-    same = joined.where("gone is null").select("row.*")
+
+    def kept(lines: Column) -> Column:
+        both = F.concat("gone", F.transform("gone", lambda i: i + 1))
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), both)
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
     # The text is taken out of the row after the join, so that it is shuffled once.
-    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
-    cut = line_chunks(joined.where("gone is not null").withColumn("text", text), one_in)
-    kept = F.filter("chunks", lambda x, i: ~F.array_contains("gone", i))
-    joined_again = F.array_join(kept, "")
-    last_gone = F.array_contains("gone", F.size("chunks") - 1)
-    new = F.when(last_gone, F.regexp_replace(joined_again, "\n\\z", "")).otherwise(joined_again)
-    cut = cut.select(F.col("row").withField(f"`{text_col}`", new).alias("row")).select("row.*")
-    return same.unionByName(cut)
+    text = F.col("row").getField(text_col)
+    new = F.when(F.col("gone").isNull(), text).otherwise(_with(text_lines(text), kept))
+    return joined.select(F.col("row").withField(f"`{text_col}`", new).alias("row")).select("row.*")

@@ -180,6 +180,22 @@ def test_repeated_line_chunks(spark, nothing):
     assert line_dedup.remove_repeated_chunks(nothing).count() == 0
 
 
+def test_short_repeated_passages_go_whatever_surrounds_them(spark):
+    one, two, three = (prose(s, 9) for s in (80, 81, 82))
+    texts = {
+        1: f"a\n{one}\n{two}\n{three}\nb",
+        2: f"c\nd\n{one}\n{two}\ne",  # in the middle
+        3: f"f\n{two}\n{three}",  # at the end
+        4: f"{one}\n\n{two}\ng\n",  # at the start, with a blank line inside
+        5: f"h\n{two}\ni\n\n{two}\n\nj",  # single lines only
+        6: "k\nk\nk\nk\nk",
+        7: f"\n\n{one}\n\nl",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert got == texts | {2: "c\nd\ne", 3: "f", 4: "g\n", 6: "k\nk"}
+
+
 def test_leaks_within_the_error_budget(spark, docs):
     item = prose(60, 30)
     changed = item.replace(item[50:53], "XYZ", 1)
