@@ -258,6 +258,33 @@ def test_licenses(spark, docs):
     assert {(r.doc_id, r.license, r.template) for r in got} == {(1, "MIT", 1), (2, "MIT", 0)}
 
 
+def test_short_and_similar_license_notices(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "Licensed under the MIT License": {"MIT"},
+        "This tool is distributed under the MIT licence.": {"MIT"},
+        "Available under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "Licensed under CC BY 4.0.": {"CC-BY-4.0"},
+        "It is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "You may use it under the terms of the GNU General Public License.": {"GPL"},
+        gnu.format("", 2): {"GPL-2.0"},
+        gnu.format("", 3): {"GPL-3.0"},
+        gnu.format("Lesser ", 2.1): {"LGPL-2.1"},
+        gnu.format("Affero ", 3): {"AGPL-3.0"},
+        "SPDX-License-Identifier: MPL-2.0": {"MPL-2.0"},
+        "Made available under the Eclipse Public License 2.0": {"EPL-2.0"},
+        "Released under the ISC license": {"ISC"},
+        "Released under CC0 1.0": {"CC0-1.0"},
+        "All rights reserved.": {"All-rights-reserved"},
+        "We compared the MIT License with others under the old oak.": set(),
+    }
+    rows = [(i, prose(i, 20) + "\n" + text + "\n" + prose(i + 50, 20)) for i, text in enumerate(texts)]
+    got = {i: set() for i, _ in rows}
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].add(r.license)
+    assert {text: got[i] for i, text in enumerate(texts)} == texts
+
+
 def test_linked_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 16)
     rng = np.random.default_rng(2)
