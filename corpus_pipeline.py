@@ -34,10 +34,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.
+
+    Short items, such as a bare "yes", occur by chance and are no reason to drop one.
+    """
     # Ids can be missing or shared by different texts, so a row is known by a hash of both.
     rows = docs.withColumn("__row", F.xxhash64("doc_id", F.lit("/"), "text"))
-    leaks = decontamination.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="__row")
+    items = read_table(spark, sf_dir, "benchmark")
+    leaks = decontamination.find_leaks(rows, items, id_col="__row", shortest=decontamination.MIN_CHARACTERS)
     leaked = leaks.select(F.col("doc_id").alias("__row")).distinct()
     return rows.join(leaked, "__row", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 

@@ -54,12 +54,23 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, long enough ones only."""
+def budget(item: str, error_rate: float) -> int:
+    """The edits that a copy of an item may have; short items say too little for any."""
+    return int(len(item) * error_rate) if len(item) >= MIN_CHARACTERS else 0
+
+
+def inside_word(item: str, text: str, begin: int) -> bool:
+    """Whether the copy of ``item`` at ``begin`` starts or ends within a longer word."""
+    end = begin + len(item)
+    return (item[0].isalnum() and text[max(0, begin - 1) : begin].isalnum()) or (item[-1].isalnum() and text[end : end + 1].isalnum())
+
+
+def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, shortest: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of bounded size, without those under ``shortest`` characters."""
     block, size = [], 0
     for row in benchmark.select(F.col(id_col).cast("long"), text_col).dropna().toLocalIterator():
         item = normalized(row[1])
-        if len(item) >= MIN_CHARACTERS:
+        if len(item) >= shortest:
             block.append((row[0], item))
             size += len(item)
         if size >= BLOCK_CHARACTERS:
@@ -76,15 +87,17 @@ def find_leaks(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    shortest: int = 1,
 ) -> DataFrame:
     """``doc_id, item_id, errors, start, end`` for every leaked item of a document.
 
     A document holds an item if some part of it is within ``error_rate`` edits per
     character of the whole item, after lower-casing and with single spaces.
     ``start`` to ``end`` is where the best match lies in that form of the text,
-    ``start`` give or take the errors.  Items under ``MIN_CHARACTERS`` say too
-    little to prove a leak and are not searched; null texts, items and item ids
-    never match; repeated rows are each reported.
+    ``start`` give or take the errors.  Items under ``MIN_CHARACTERS`` must occur
+    unchanged and as whole words, and those under ``shortest`` are not searched.
+    Null texts, items and item ids and empty items never match; repeated rows are
+    each reported.
     """
     kinds = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "errors", "start", "end")])
 
@@ -94,7 +107,7 @@ def find_leaks(
 
             places: dict[str, list[tuple[int, int]]] = {}
             for number, (_, item) in enumerate(items):
-                for place, piece in pieces_of(item, int(len(item) * error_rate)):
+                for place, piece in pieces_of(item, budget(item, error_rate)):
                     places.setdefault(piece, []).append((number, place + len(piece) - 1))
             machine = ahocorasick.Automaton()
             for piece, found in places.items():
@@ -109,7 +122,11 @@ def find_leaks(
                     for end, hits in machine.iter(text):
                         for number, place in hits:
                             item = items[number][1]
-                            errors, begin = int(len(item) * error_rate), end - place
+                            errors, begin = budget(item, error_rate), end - place
+                            if len(item) < MIN_CHARACTERS:
+                                if number not in best and not inside_word(item, text, begin):
+                                    best[number] = (0, begin, begin + len(item))
+                                continue
                             # Hits of one copy's pieces begin within the budget of each other.
                             if abs(tried.get(number, -len(text)) - begin) <= errors:
                                 continue
@@ -125,7 +142,7 @@ def find_leaks(
         rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
         return rows.mapInArrow(scan, "doc_id long, item_id long, errors long, start long, end long")
 
-    blocks = [search(items) for items in item_blocks(benchmark, item_id_col, item_text_col) if items]
+    blocks = [search(items) for items in item_blocks(benchmark, item_id_col, item_text_col, max(1, shortest)) if items]
     if not blocks:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, errors long, start long, end long")
     return reduce(DataFrame.unionByName, blocks)

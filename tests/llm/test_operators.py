@@ -207,6 +207,14 @@ def test_leaks_within_the_error_budget(spark, docs):
     assert decontamination.find_leaks(texts, items.where("item_id = 9")).count() == 0
 
 
+def test_short_items_leak_as_whole_words(spark):
+    rows = [(1, "Q: Who  wrote Emma? A: Austen"), (2, "who wrote emmas"), (3, "Who wrote Emma"), (4, "who wrote Anna? emma")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "who wrote Emma"), (3, " ")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.errors, r.start, r.end) for r in decontamination.find_leaks(texts, items).collect()}
+    assert got == {(1, 1, 0, 3, 18), (1, 2, 0, 3, 17), (3, 2, 0, 0, 14)}
+
+
 def test_edit_distance_against_a_table():
     rng = random.Random(3)
     for _ in range(60):
