@@ -117,3 +117,31 @@ def slices_of(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> It
     part = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
     yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+class HashFilter:
+    """Which 64-bit hashes can be in a set, for a set of any size, in fixed memory.
+
+    A hash of the set is always found.  Others are found too where their lowest ``BITS``
+    bits agree with one of the set: seldom, until the set has as many hashes as the
+    filter has bits.  So it may only spare work, not decide results.
+    """
+
+    BITS = 27  # 16 MB, which is what the driver collects and sends to every executor
+
+    def __init__(self, hashes: DataFrame, column: str = "hash"):
+        place = F.col(column).bitwiseAND(F.lit((1 << self.BITS) - 1)) + 1
+        pages = hashes.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+        )
+        bits = np.zeros((1 << self.BITS >> 15, 4096), np.uint8)
+        for page, found in pages.toLocalIterator():
+            bits[page - 1] = np.frombuffer(found, np.uint8)
+        self.sent = hashes.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def __getstate__(self) -> dict:
+        return {"sent": self.sent}
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        at = (hashes & np.uint64((1 << self.BITS) - 1)).astype(np.int64)
+        return (self.sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)

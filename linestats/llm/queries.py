@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linestats.llm import collocations as phrases
 from linestats.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup
-from linestats.llm import packing, secrets, simhash_dedup, substring_dedup, token_counts
+from linestats.llm import packing, secrets, simhash_dedup, substring_dedup, suffix_dedup, token_counts
 from linestats.sources.tables import read_table
 
 
@@ -97,3 +98,16 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it is in."""
     groups = simhash_dedup.near_duplicates(read_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language that belong together most."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes every document keeps once all strings of 200 bytes or more that
+    occur twice are cut, and a digest of what it keeps."""
+    kept = suffix_dedup.remove_repeated_strings(read_table(spark, sf_dir, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), digest)
