@@ -8,8 +8,8 @@ from and the one of its first words tell the counts of its parts.  Counts are th
 over all shards.
 
 Most phrases are too rare to matter, and most of the work would be to shuffle them.  So
-the words and word pairs are counted by hash first.  A phrase goes on only if all of its
-pairs can be frequent.
+phrases are counted by hash first, pairs before longer ones.  A phrase is extended, and in
+the end spelled out, only if it can be frequent.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ BREAK = b"\xff"
 _TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 SHARD_WORDS = 1 << 21
 LONG_TEXT = 4 << 20
+SLICE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,26 +90,24 @@ class ShardIndex:
 
     A phrase is known by its number.  Of every phrase of the present length there are
     ``first`` (the id of its first word), ``rest`` and ``head`` (the numbers, among the
-    phrases one word shorter, of what is left without its first or its last word),
-    ``counts``, and ``words`` (one array of ids for each place).
+    phrases one word shorter, of what is left without its first or its last word; -1 if
+    that was left out), ``counts``, and ``words`` (one array of ids for each place).
     """
 
     def __init__(self, ids: np.ndarray, depth: int):
-        ids, n = ids.astype(np.int64), len(ids)
-        size = int(ids.max(initial=0)) + 1
+        n, size = len(ids), int(ids.max(initial=0)) + 1
         # Suffixes in the order of as many words as a phrase has when it is last extended.
         rank = ids
         for step in range(1, depth - 1):
-            later = np.concatenate([ids[step:], np.zeros(min(step, n), np.int64)])
-            rank = np.unique(rank * size + later, return_inverse=True)[1]
+            later = np.concatenate([ids[step:], np.zeros(min(step, n), np.int32)])
+            rank = np.unique(rank.astype(np.int64) * size + later, return_inverse=True)[1].astype(np.int32)
         before = ids[np.argsort(rank, kind="stable") - 1]  # the transform
         # Where a suffix was before a word was put in front of it: an extended interval is a
         # run of suffixes that begin with the same word and come from the same interval.
-        self.source = np.argsort(before, kind="stable")
+        self.source = np.argsort(before, kind="stable").astype(np.int32)
         self.word = before[self.source]
-        self.interval = np.zeros(n, np.int64)  # the empty phrase is in front of every suffix
-        self.first = np.zeros(1, np.int64)
-        self.head, self.words = np.zeros(1, np.int64), []
+        self.interval = np.zeros(n, np.int32)  # the empty phrase is in front of every suffix
+        self.first, self.words = np.zeros(1, np.int32), []
 
     def grow(self) -> None:
         """Go on to phrases that are one word longer."""
@@ -116,25 +115,24 @@ class ShardIndex:
         starts = np.flatnonzero(np.append(True, (self.word[1:] != self.word[:-1]) | (inner[1:] != inner[:-1])))
         ends = np.append(starts[1:], len(inner))
         live = (self.word[starts] > 0) & (inner[starts] >= 0)
-        first, rest = self.word[starts], inner[starts]
-        number = np.where(live, np.cumsum(live) - 1, -1)
-        self.interval = np.repeat(number, ends - starts)
-        first, rest = first[live], rest[live]
+        self.interval = np.repeat(np.where(live, np.cumsum(live) - 1, -1).astype(np.int32), ends - starts)
+        first, rest = self.word[starts[live]], inner[starts[live]]
         if self.words:
             # Without its last word, a phrase is its first word before the head of its rest.
-            known = self.first * (len(self.above) + 1) + self.rest
-            wanted = first * (len(self.above) + 1) + self.head[rest]
-            head = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            head = np.where(known[head] == wanted, head, -1) if len(known) else head
+            many = len(self.above) + 1
+            known = self.first.astype(np.int64) * many + self.rest
+            wanted = first.astype(np.int64) * many + self.head[rest]
+            head = np.minimum(np.searchsorted(known, wanted), len(known) - 1).astype(np.int32)
+            self.above = self.first
+            self.head = np.where(known[head] == wanted, head, -1) if len(known) else head
         else:
-            head = np.zeros(len(first), np.int64)
-        self.above = self.first
+            self.above, self.head = self.first, np.zeros(len(first), np.int32)
         self.words = [first, *(w[rest] for w in self.words)]
-        self.first, self.rest, self.head, self.counts = first, rest, head, (ends - starts)[live]
+        self.first, self.rest, self.counts = first, rest, (ends - starts)[live].astype(np.int32)
 
     def keep(self, stay: np.ndarray) -> None:
         """Leave out the other phrases of the present length and all that would hold them."""
-        number = np.append(np.where(stay, np.cumsum(stay) - 1, -1), -1)
+        number = np.append(np.where(stay, np.cumsum(stay) - 1, -1), -1).astype(np.int32)
         self.interval = number[self.interval]
         self.words = [w[stay] for w in self.words]
         self.first, self.rest, self.head, self.counts = (x[stay] for x in (self.first, self.rest, self.head, self.counts))
@@ -158,20 +156,32 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             yield lang.as_py(), words.as_py().split(b" "), np.frombuffer(ids.as_buffer(), np.int32)
 
 
-def frequent_hashes(shards: DataFrame, least: int) -> HashFilter:
-    """The words and word pairs that can occur ``least`` times in a language."""
+def _phrases(batches: Iterator[pa.RecordBatch], longest: int, often: list[HashFilter]) -> Iterator[tuple]:
+    """``lang, words, size, index, hashes`` for the phrases of each shard, size by size,
+    without those that ``often`` (a filter for each size) rules out."""
+    for lang, words, ids in _shards(batches):
+        single, index = _hashes(lang, words), ShardIndex(ids, longest)
+        hashes = np.zeros(1, np.uint64)
+        for size in range(1, longest + 1):
+            index.grow()
+            hashes = single[index.first] if size == 1 else _pair_hashes(single[index.first], hashes[index.rest])
+            stay = index.head >= 0
+            if size <= len(often):
+                stay &= often[size - 1].has(hashes)
+            index.keep(stay)
+            hashes = hashes[stay]
+            yield lang, words, size, index, hashes
+
+
+def frequent_hashes(shards: DataFrame, size: int, least: int, often: list[HashFilter]) -> HashFilter:
+    """The phrases of ``size`` words that can occur ``least`` times in a language."""
     kinds = pa.schema([("hash", pa.int64()), ("n", pa.int32())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, ids in _shards(batches):
-            single, index = _hashes(lang, words), ShardIndex(ids, 2)
-            for size in (1, 2):
-                index.grow()
-                found = [single[w] for w in index.words]
-                hashes = _pair_hashes(*found) if size == 2 else found[0]
-                for at in range(0, len(hashes), 1 << 16):
-                    part = slice(at, at + (1 << 16))
-                    yield pa.record_batch([hashes[part].view(np.int64), index.counts[part].astype(np.int32)], schema=kinds)
+        for _, _, now, index, hashes in _phrases(batches, size, often):
+            for at in range(0, len(hashes) if now == size else 0, SLICE):
+                part = slice(at, at + SLICE)
+                yield pa.record_batch([pa.array(hashes[part].view(np.int64)), pa.array(index.counts[part])], schema=kinds)
 
     sums = shards.mapInArrow(counted, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
     return HashFilter(sums.where(F.col("n") >= least))
@@ -181,27 +191,22 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     """``lang, size, phrase, n``: phrases of up to ``longest`` words that occur ``least``
     times or more.  A row of size 0 has the number of all words of its language."""
     shards = staged(encoded_shards(docs, text_col, lang_col), "word-id-shards")
-    often = frequent_hashes(shards, least)
+    often: list[HashFilter] = []
+    for size in range(1, longest + 1):
+        often.append(frequent_hashes(shards, size, least, often))
     kinds = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, ids in _shards(batches):
-            yield pa.record_batch([[lang], [0], [""], [int((ids > 0).sum())]], schema=kinds)
-            single, index = _hashes(lang, words), ShardIndex(ids, longest)
-            spelled = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
-            for size in range(1, longest + 1):
-                index.grow()
-                if size == 1:
-                    index.keep(often.has(single[index.first]))
-                elif size == 2:
-                    index.keep(often.has(_pair_hashes(*(single[w] for w in index.words))))
-                else:
-                    index.keep(index.head >= 0)
-                for at in range(0, len(index.counts), 1 << 16):
-                    part = slice(at, at + (1 << 16))
-                    phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(w[part])) for w in index.words), " ")
-                    n = len(phrase)
-                    yield pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, size, np.int32)), phrase, pa.array(index.counts[part])], schema=kinds)
+        for lang, words, size, index, _ in _phrases(batches, longest, often):
+            if size == 1:
+                total = int((index.word > 0).sum())
+                yield pa.record_batch([[lang], [0], [""], [total]], schema=kinds)
+                spelled = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
+            for at in range(0, len(index.counts), SLICE):
+                part = slice(at, at + SLICE)
+                phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(w[part])) for w in index.words), " ")
+                n = len(phrase)
+                yield pa.record_batch([pa.repeat(lang, n), pa.array(np.full(n, size, np.int32)), phrase, pa.array(index.counts[part]).cast(pa.int64())], schema=kinds)
 
     found = shards.mapInArrow(listed, "lang string, size int, phrase string, n long")
     sums = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
