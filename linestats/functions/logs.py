@@ -98,3 +98,16 @@ def day_of_middle(middle: Column) -> Column:
     ts = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit(TIME_FORMAT))
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
+
+
+def request_path(middle: Column) -> Column:
+    """The path of the first quoted request, up to its ``?``; null unless the request is
+    three words with single spaces between them."""
+    request = r'\A[^"]*"[^" ]+ ([^" ]+) [^" ]+"'
+    return F.when(middle.rlike(request), F.substring_index(F.regexp_extract(middle, request, 1), "?", 1))
+
+
+def request_status(middle: Column) -> Column:
+    """The three-digit status right after the first quoted part; null if there is none."""
+    status = F.regexp_extract(middle, r'\A[^"]*"[^"]*" ([0-9]{3})(?: |\z)', 1)
+    return F.when(status != "", status).cast("int")

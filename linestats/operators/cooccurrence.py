@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from linestats.functions.numbers import freq_of
 from linestats.functions.ordering import utf16_key
+from linestats.operators.keyed import with_position
+from linestats.session import staged
 
 
 def _windows(df: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
@@ -90,21 +92,26 @@ def window_totals(df: DataFrame, terms: str = "terms") -> DataFrame:
     return totals.where(F.col("total") > 0)
 
 
+def _with_each(counts: DataFrame, sums: DataFrame, key: str) -> DataFrame:
+    """``counts`` with the row of ``sums`` for its ``key``, however many rows a key has."""
+    # A vocabulary has no size bound: never broadcast it.
+    return counts.join(staged(sums, f"{key}-sums").hint("merge"), key)
+
+
 def relative_frequency(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """``term, neighbor, n, total, freq`` from a pair-count matrix.
 
     The marginal is joined back on ``term`` rather than computed with a window
-    over ``term``: a frequent term's row of the matrix can be huge, and adaptive
-    execution can split a skewed join partition but not a window partition.
+    over ``term``: a frequent term's row of the matrix can be huge.  The marginals are
+    written as a table first, so that adaptive execution can split such a term's rows in
+    the join; it can split neither a window nor a join with an aggregate on its key.
     Without ``totals`` the marginals are summed from ``counts``, which then is
     read twice: pass either precomputed ``totals`` (:func:`window_totals`) or
     a materialized ``counts`` table when the counts are expensive.
     """
     if totals is None:
         totals = term_totals(counts)
-    # A vocabulary has no size bound, and estimates of it are far too low after an
-    # explode: never broadcast it.
-    joined = counts.join(totals.hint("merge"), on="term")
+    joined = _with_each(counts, totals, "term")
     return joined.select(
         "term",
         "neighbor",
@@ -124,7 +131,7 @@ def top_neighbors(counts: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("term").orderBy(F.col("n").desc(), utf16_key(F.col("neighbor")))
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     freq = freq_of(F.col("n"), F.col("total")).alias("freq")
-    return top.join(term_totals(counts).hint("merge"), "term").select("term", "rank", "neighbor", "n", "total", freq)
+    return _with_each(top, term_totals(counts), "term").select("term", "rank", "neighbor", "n", "total", freq)
 
 
 def pair_lift(counts: DataFrame) -> DataFrame:
@@ -135,7 +142,9 @@ def pair_lift(counts: DataFrame) -> DataFrame:
     into = counts.groupBy("neighbor").agg(F.sum("n").cast("long").alias("neighbor_total"))
     # One row: the grand total.
     whole = F.broadcast(counts.agg(F.sum("n").cast("double").alias("__p")))
-    joined = counts.join(term_totals(counts).hint("merge"), "term").join(into.hint("merge"), "neighbor").crossJoin(whole)
+    # Written in between, the second join starts from a table as well.
+    joined = staged(_with_each(counts, term_totals(counts), "term"), "pairs-with-totals")
+    joined = _with_each(joined, into, "neighbor").crossJoin(whole)
     # Doubles, so that large counts don't overflow.
     lift = F.col("n") * F.col("__p") / (F.col("total").cast("double") * F.col("neighbor_total"))
     return joined.select("term", "neighbor", "n", "total", "neighbor_total", lift.alias("lift"))
@@ -197,6 +206,23 @@ def relative_frequency_stripes(counts: DataFrame) -> DataFrame:
     return normalize_stripes(pairs_to_stripes(counts)).select("term", "total", "stripe")
 
 
+def stripe_segments(counts: DataFrame, size: int = 1000) -> DataFrame:
+    """``term, segment, total, stripe``: the stripes of :func:`relative_frequency_stripes`
+    in numbered maps of ``size`` neighbours each.
+
+    Neighbours are in UTF-16 order; the last segment has what remains.  A term may have
+    any number of neighbours: places come from one distributed sort of all pairs, so no
+    term's neighbours ever meet in one task.  ``counts`` has each pair once.
+    """
+    placed = with_position(counts, [utf16_key(F.col("term")), utf16_key(F.col("neighbor"))], "__pos")
+    placed = staged(placed, "placed-pairs")
+    terms = placed.groupBy("term").agg(F.sum("n").cast("long").alias("total"), F.min("__pos").alias("__first"))
+    segment = (F.floor((F.col("__pos") - F.col("__first")) / size) + 1).cast("int").alias("segment")
+    entry = F.struct("neighbor", freq_of(F.col("n"), F.col("total"))).alias("__entry")
+    rows = _with_each(placed, terms, "term").select("term", segment, "total", entry)
+    return rows.groupBy("term", "segment", "total").agg(F.map_from_entries(F.collect_list("__entry")).alias("stripe"))
+
+
 def path_pair_counts(
     events: DataFrame, seq: Sequence[str], order_key: Column, term: Column
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestats.functions import logs as L
@@ -187,3 +187,36 @@ def combine_summaries(
     for p in parts[1:]:
         u = u.unionByName(p.select(*cols))
     return merge_means(u, keys, truncate=truncate)
+
+
+def page_traffic(log_lines: DataFrame) -> DataFrame:
+    """``day, path, requests, hosts, errors, sum_bytes`` over distinct good lines.
+
+    ``path`` is that of the request, without its query; null if the line has no request of
+    three words.  ``errors`` counts status 400 to 599.  Lines are added up per host first,
+    so a page that all hosts ask for is no more than one row per task and host.
+    """
+    c = classify_lines(log_lines, keep=["line_id"]).where(F.col("status") == L.STATUS_OK)
+    lines = once_per_line(c.select(
+        "line_id", "host", "bytes", L.day_of_middle(F.col("middle")).alias("day"),
+        L.request_path(F.col("middle")).alias("path"), L.request_status(F.col("middle")).alias("code"),
+    ))
+    failed = F.count(F.when(F.col("code").between(400, 599), 1))
+    by_host = lines.groupBy("day", "path", "host").agg(
+        F.count(F.lit(1)).alias("n"), failed.alias("failed"), F.sum("bytes").alias("b")
+    )
+    return by_host.groupBy("day", "path").agg(
+        F.sum("n").alias("requests"), F.count(F.lit(1)).alias("hosts"),
+        F.sum("failed").alias("errors"), F.sum("b").cast("long").alias("sum_bytes"),
+    )
+
+
+def mark_expired(versions: DataFrame, readers_from: str, key: str = "file", since: str = "hour") -> DataFrame:
+    """``versions`` (one row per ``key`` and start) with ``replaced``, when the next version
+    of the key began, and ``expired``: no reader asks for a time before ``readers_from``
+    (with its zone, as in ``2026-03-06T00:00:00Z``), and the version was replaced by then.
+    The newest version never expires."""
+    later = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    found = versions.withColumn("replaced", later)
+    limit = F.lit(readers_from).cast("timestamp")
+    return found.withColumn("expired", F.coalesce(F.col("replaced") <= limit, F.lit(False)))

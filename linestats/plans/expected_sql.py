@@ -471,3 +471,70 @@ SELECT file, hour, bad_line_id IS NULL AS loaded, CASE WHEN bad_line_id IS NULL
        CASE WHEN bad_line_id IS NULL THEN coalesce(s, 0)::BIGINT ELSE 0 END AS sum_bytes, bad_line_id
 FROM d
 """
+
+STRIPE_SEGMENTS = f"""
+WITH {_TEXT_PAIRS},
+{_rel_freq_from("_pairs")},
+_placed AS (
+  SELECT *, (row_number() OVER (PARTITION BY term ORDER BY {_utf16_key('neighbor')}) - 1) // 1000 + 1 AS segment FROM _rf
+)
+SELECT term, CAST(segment AS INTEGER) AS segment, total,
+       map_from_entries(list(struct_pack(k := neighbor, v := freq))) AS stripe
+FROM _placed GROUP BY term, segment, total
+"""
+
+CLICK_SESSIONS = """
+WITH _e AS (
+  SELECT actor_id, ts AT TIME ZONE 'UTC' AS ts, event_id, term FROM term_events WHERE term IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+),
+_s AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY actor_id ORDER BY ts, event_id) <= INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS opens FROM _e
+),
+_n AS (
+  SELECT *, sum(opens) OVER (PARTITION BY actor_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS session_no FROM _s
+)
+SELECT actor_id, CAST(session_no AS BIGINT) AS session_no, min(ts) AS started, max(ts) AS ended, count(*) AS n_events,
+       first(term ORDER BY ts, event_id) AS first_term, last(term ORDER BY ts, event_id) AS last_term
+FROM _n GROUP BY actor_id, session_no
+"""
+
+WEB_TRAFFIC_REPORT = f"""
+WITH {_log_rows()},
+_r AS (
+  SELECT host, bytes,
+         DATE '1970-01-01' + CAST(floor(epoch_us(try_strptime(
+              nullif(regexp_extract(middle, '{_TIME}', 1), ''), '%d/%b/%Y:%H:%M:%S %z')) / 86400000000) AS INTEGER) AS day,
+         CASE WHEN regexp_matches(middle, '^[^"]*"[^" ]+ [^" ]+ [^" ]+"')
+              THEN split_part(regexp_extract(middle, '^[^"]*"[^" ]+ ([^" ]+) [^" ]+"', 1), '?', 1) END AS path,
+         try_cast(nullif(regexp_extract(middle, '^[^"]*"[^"]*" ([0-9][0-9][0-9])( |$)', 1), '') AS INTEGER) AS code
+  FROM _good
+)
+SELECT day, path, count(*) AS requests, count(DISTINCT host) AS hosts,
+       count(*) FILTER (WHERE code BETWEEN 400 AND 599) AS errors, CAST(sum(bytes) AS BIGINT) AS sum_bytes
+FROM _r GROUP BY day, path
+"""
+
+EXPIRED_STORE_VERSIONS = """
+WITH _v AS (SELECT DISTINCT file, date_trunc('hour', arrived AT TIME ZONE 'UTC') AS hour FROM log_lines),
+_n AS (SELECT *, lead(hour) OVER (PARTITION BY file ORDER BY hour) AS replaced FROM _v)
+SELECT file, hour, replaced, coalesce(replaced <= TIMESTAMP '2026-03-06', false) AS expired FROM _n
+"""
+
+CUSTOMER_RECOMMENDATIONS = f"""
+WITH {_path_pairs("SELECT * FROM lineitem", "l_orderkey", "l_linenumber NULLS FIRST, l_partkey NULLS FIRST", "l_partkey")},
+{_rel_freq_from("_pairs")},
+_bought AS (
+  SELECT DISTINCT o_custkey, l_partkey FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL
+),
+_scores AS (
+  SELECT o_custkey, neighbor, CAST(sum(1000000 * n // total) AS BIGINT) AS score
+  FROM _bought JOIN _rf ON l_partkey = term GROUP BY o_custkey, neighbor
+)
+SELECT o_custkey, CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY score DESC, neighbor) AS INTEGER) AS rank,
+       neighbor AS l_partkey, score
+FROM _scores WHERE NOT EXISTS (SELECT 1 FROM _bought WHERE _bought.o_custkey = _scores.o_custkey AND _bought.l_partkey = _scores.neighbor)
+QUALIFY rank <= 10
+"""

@@ -9,7 +9,7 @@ overlaps the job's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestats.functions import logs as LF
@@ -18,8 +18,11 @@ from linestats.functions.ordering import utf16_key
 from linestats.operators import cooccurrence as C
 from linestats.operators import logs as LG
 from linestats.operators import text as TX
+from linestats.operators import visits as V
 from linestats.plans import render as R
 from linestats.session import new_run_dir
+from linestats.sources.replace import replace_output
+from linestats.sources.text_files import list_text_files, read_lines
 from linestats.sources.text_output import check_output_path, write_sorted_lines
 
 
@@ -198,3 +201,39 @@ def host_day_summary_job(log_lines: DataFrame, table: str) -> DataFrame:
     replaces the table."""
     check_output_path(log_lines, table)
     return materialize(LG.host_day_summary(log_lines), table)
+
+
+def publish(report: DataFrame, target: str) -> DataFrame:
+    """Put ``report`` in the place of the table at ``target``, once it is complete.
+
+    A job that dies while writing leaves the earlier table as it was; read it through
+    :func:`linestats.sources.replace.current_output`.  Returns the table read back.
+    """
+    check_output_path(report, target)
+    replace_output(report.sparkSession, target, report.write.parquet)
+    return report.sparkSession.read.schema(report.schema).parquet(target)
+
+
+def web_traffic_report_job(log_lines: DataFrame, target: str) -> DataFrame:
+    """Publish requests, hosts, errors and bytes per day and page at ``target``."""
+    return publish(LG.page_traffic(log_lines), target)
+
+
+def click_sessions_job(events: DataFrame, table: str) -> DataFrame:
+    """Write every event with its ``session_no`` to ``table``; returns one row per session."""
+    columns = ["actor_id", "ts", "event_id", "term"]
+    distinct = events.select(*columns).where(F.col("term").isNotNull()).distinct()
+    return V.session_summary(publish(V.number_sessions(distinct), table))
+
+
+def text_folder_intake_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read all text files below ``folder`` into ``table`` (``source``, ``value``).
+
+    Returns ``source, lines, chars`` for every file that is there, whatever its name, and
+    also if it is empty.  A file that can't be read stops the job with its name.
+    """
+    lines = publish(read_lines(spark, folder, base=folder), table)
+    found = lines.groupBy("source").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.length("value")).alias("chars"))
+    files = spark.createDataFrame([(f.path,) for f in list_text_files(spark, folder)], "source string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "chars")]
+    return files.join(found, "source", "left").select("source", *counts)

@@ -18,13 +18,15 @@ from linestats.functions.ordering import utf16_key
 from linestats.operators import cooccurrence as C
 from linestats.operators import keyed as K
 from linestats.operators import logs as LG
+from linestats.operators import recommend as RC
 from linestats.operators import sequences as SQ
 from linestats.operators import sketches as SK
 from linestats.operators import text as TX
 from linestats.operators import upsert as UP
+from linestats.operators import visits as V
 from linestats.plans import jobs as J
 from linestats.plans import render as R
-from linestats.session import new_run_dir
+from linestats.session import new_run_dir, staged
 from linestats.sources.tables import read_table
 
 
@@ -449,3 +451,48 @@ def documents_clean_word_count_by_source(spark: SparkSession, base_dir: str) ->
 def documents_relative_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbour-pair relative frequencies over all document texts."""
     return J.text_relative_frequency(_documents(spark, base_dir), col="text")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def stripe_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbour frequencies of each term in numbered maps of 1,000 neighbours."""
+    counts = staged(_text_pair_counts(spark, base_dir), "pair-counts")
+    return C.stripe_segments(counts, 1000)
+
+
+def click_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of each actor, cut where 30 minutes pass without an event."""
+    table = new_run_dir(spark, "click_sessions") + "/events"
+    return J.click_sessions_job(read_table(spark, base_dir, "term_events"), table)
+
+
+def frequent_click_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of steps that at least half of all actors go through in this order."""
+    return V.frequent_patterns(click_path_sequences(spark, base_dir), share=0.5)
+
+
+def web_traffic_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, distinct hosts, failed requests and bytes per day and page."""
+    return J.web_traffic_report_job(_log_lines(spark, base_dir), new_run_dir(spark, "web_traffic") + "/report")
+
+
+def expired_store_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly versions of each log file, and which of them nobody needs who reads the
+    files as of 2026-03-06 or later.  Nothing is removed."""
+    seconds = F.unix_timestamp("arrived")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour")
+    return LG.mark_expired(_log_lines(spark, base_dir).select("file", hour).distinct(), "2026-03-06T00:00:00Z")
+
+
+def customer_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten parts that follow a customer's parts most often in order baskets."""
+    lines = read_table(spark, base_dir, "lineitem").where(F.col("l_partkey").isNotNull())
+    order = F.struct("l_linenumber", "l_partkey")
+    counts = staged(C.path_pair_counts(lines, ["l_orderkey"], order, F.col("l_partkey")), "basket-pairs")
+    orders = read_table(spark, base_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("customer"))
+    bought = lines.select("l_orderkey", F.col("l_partkey").alias("item")).join(orders, "l_orderkey")
+    found = RC.recommend_neighbors(bought.select("customer", "item"), C.relative_frequency(counts))
+    found = found.withColumnsRenamed({"customer": "o_custkey", "item": "l_partkey"})
+    return J.publish(found, new_run_dir(spark, "recommendations") + "/table")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,40 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet, in one step."""
+    fs, p = _fs_and_path(spark, old)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)
+    if fs.exists(target) or not fs.rename(p, target):
+        raise OSError(f"{old!r} can't be renamed to {new!r}")
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see complete or not at all."""
+    folder, _, name = path.rpartition("/")
+    aside = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_marker(spark, aside, text)
+    rename(spark, aside, path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table below the checkpoint folder, and read back.
+
+    A join of two tables can be split by adaptive execution where one key has very many
+    rows.  If a side is an aggregate on that key instead, it can't.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
