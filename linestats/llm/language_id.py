@@ -116,8 +116,19 @@ def identify_language(
 
     ``score`` is the cosine with the nearest prototype, between 0 and 1.  A null
     text and one without letters is ``und`` with score 0, as is every text if
-    nothing was learned.  Equal cosines go to the first language by name.
+    nothing was learned.  Equal cosines go to the first language by name.  Repeated
+    rows are each predicted alike.
     """
+    return _predicted(docs, profiles, text_col, keep).select("kept.*", "lang_pred", "score")
+
+
+def recognizable(docs: DataFrame, profiles: tuple[list[str], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, whatever their columns are called, that have a language."""
+    found = _predicted(docs, profiles, text_col, docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select("kept.*")
+
+
+def _predicted(docs: DataFrame, profiles: tuple[list[str], np.ndarray], text_col: str, keep: Sequence[str]) -> DataFrame:
     languages, table = profiles
     shared = docs.sparkSession.sparkContext.broadcast(table)  # GRAMS numbers a language
     names = np.array([*languages, UNKNOWN], dtype=object)
@@ -138,8 +149,7 @@ def identify_language(
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     out = T.StructType([rows.schema["kept"]]).add("lang_pred", "string").add("score", "double")
-    found = rows.mapInArrow(predict, out)
-    return found.select("kept.*", "lang_pred", "score")
+    return rows.mapInArrow(predict, out)
 
 
 def fold_of(id_col: str = "doc_id", folds: int = 3) -> Column:

@@ -49,7 +49,8 @@ def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = rows.select("key", F.posexplode_outer(_pair_hashes(text_lines(F.col("text")))).alias("place", "hash"))
     pairs = staged(pairs.where("hash is not null"), "line-pairs")
     often = pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    places = pairs.join(often, "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
+    # Written as tables, both sides of a join can be split where one pair has very many rows.
+    places = pairs.join(staged(often, "frequent-pairs"), "hash").groupBy("key").agg(F.collect_set("place").alias("places"))
 
     def pair_at(lines: Column) -> Column:
         both = lambda i: F.concat(_bare(F.get(lines, i)), F.lit("\n"), _bare(F.get(lines, i + 1)))
@@ -60,7 +61,7 @@ def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Grouped and joined by the lines themselves, that is, by their bytes.
     first = again.groupBy("pair").agg(F.min(F.struct("id", "key", "place")).alias("first"))
     apart = (F.col("key") != F.col("first.key")) | (F.col("place") > F.col("first.place") + 1)
-    return again.join(first, "pair").where(apart).select("key", "place")
+    return again.join(staged(first, "first-pairs"), "pair").where(apart).select("key", "place")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -33,8 +33,8 @@ class PackedIds:
     """Token ids of many texts, with each distinct word encoded once.
 
     No token of the supported vocabularies crosses ASCII white space, and case
-    does not matter to a vocabulary that lower-cases its input, so the ids of a
-    text are those of its words, one after another.  Ids are unsigned,
+    does not matter to a vocabulary that lower-cases its input, but for its special
+    tokens, so the ids of a text are those of its words, one after another.  Ids are unsigned,
     little-endian and 2 or 4 bytes wide, whichever the vocabulary needs.
     """
 
@@ -47,6 +47,7 @@ class PackedIds:
         self.model.no_padding()
         self.kind = "<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4"
         self.lower = len(self._encode(["A", "a"])) == 2 and len(set(self._encode(["A", "a"]))) == 1
+        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
         suffix = getattr(self.model.model, "end_of_word_suffix", None)
         self.ends = None
         if suffix:
@@ -86,11 +87,13 @@ class PackedIds:
         ids = list(map(known.get, words))
         places = [i for i, x in enumerate(ids) if x is None]
         new = [words[i] for i in places]
-        # Letters and the marks after them are always separate tokens.
+        # Letters and the marks after them are separate tokens, unless lower case adds an
+        # accent of its own to a letter, which then belongs to the marks.
         heads = [word.rstrip(MARKS) for word in new]
-        split = [(word, head, word[len(head) :]) for word, head in zip(new, heads) if head.isalpha()]
+        apart = [head.isalpha() and head.lower().isalpha() for head in heads]
+        split = [(word, head, word[len(head) :]) for word, head, free in zip(new, heads, apart) if free]
         letters = {head for _, head, _ in split}.difference(known)
-        other = {word for word, head in zip(new, heads) if not head.isalpha()} | {tail for *_, tail in split}
+        other = {word for word, free in zip(new, apart) if not free} | {tail for *_, tail in split}
         for parts, encode in ((list(letters), self._encode_letters), (list(other.difference(known)), self._encode)):
             known.update(zip(parts, encode(parts)))
         known.update((word, known[head] + known[tail]) for word, head, tail in split if tail)
@@ -99,7 +102,12 @@ class PackedIds:
         return ids
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lower else texts)
+        if self.lower:
+            lower = pc.ascii_lower(texts)
+            # In other letters, a special token is ordinary text.
+            if not any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.special):
+                texts = lower
+        words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
         # Gather every word's ids: first where each begins, then all of them at once.
