@@ -18,8 +18,7 @@ from linestats.sources.tables import read_table
 
 def recognize_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language, such as those without letters."""
-    found = language_id.identify_language(docs, language_id.learn_profiles(docs), keep=docs.columns)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*[f"`{c}`" for c in docs.columns])
+    return language_id.recognizable(docs, language_id.learn_profiles(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linestats.functions import text as T
+from linestats.session import staged
 
 
 def _cols(keep: Sequence[str]) -> list:
@@ -104,6 +105,7 @@ def word_weights(counts: DataFrame, source: str = "file") -> DataFrame:
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     # One row: the number of files.
     whole = F.broadcast(counts.select(source).distinct().agg(F.count(F.lit(1)).alias("__all")))
-    joined = counts.join(files.hint("merge"), "word").crossJoin(whole)
+    # Written as a table first, so that a word which very many files have can be split.
+    joined = counts.join(staged(files, "files-of-words").hint("merge"), "word").crossJoin(whole)
     weight = F.col("n") * F.log(F.col("__all") / F.col("files"))
     return joined.select(source, "word", "n", "files", weight.alias("weight"))

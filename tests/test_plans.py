@@ -10,6 +10,7 @@ from linestats.operators import logs as LG
 from linestats.operators import text as TX
 from linestats.plans import jobs as J
 from linestats.plans import queries as Q
+from linestats.session import staged
 
 
 def _plan(df):
@@ -63,3 +64,22 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = sorted(tuple(r) for r in LG.avg_bytes_per_host(LG.good_lines(logs.coalesce(1))).collect())
     b = sorted(tuple(r) for r in LG.avg_bytes_per_host(LG.good_lines(logs.repartition(11))).collect())
     assert a == b
+
+
+def test_a_hot_term_is_split_in_the_join_with_totals(spark):
+    low = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    try:
+        rows = [("hot", f"n{i}", 1) for i in range(20000)] + [(f"t{i}", "x", 1) for i in range(500)]
+        counts = staged(spark.createDataFrame(rows, "term string, neighbor string, n long").repartition(8), "counts")
+        found = C.relative_frequency(counts)
+        assert len(found.collect()) == len(rows)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in low:
+            spark.conf.unset(name)
