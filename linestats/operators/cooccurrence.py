@@ -150,6 +150,35 @@ def pair_lift(counts: DataFrame) -> DataFrame:
     return joined.select("term", "neighbor", "n", "total", "neighbor_total", lift.alias("lift"))
 
 
+def term_importance(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``term, score``: how often a random walk along neighbour pairs is at each term.
+
+    From a term the walk goes to a neighbour in proportion to ``n``; with probability
+    ``1 - damping``, or if the term has none, to any term.  All scores add up to 1.  Each
+    step is written as a table.  They end when no score changes by more than ``tolerance``
+    of itself, which leaves an error of about ``damping / (1 - damping)`` times as much.
+    """
+    shares = _with_each(counts, term_totals(counts), "term")
+    shares = staged(shares.select("term", "neighbor", (F.col("n") / F.col("total")).alias("share")), "pair-shares")
+    ends = shares.select("term", F.lit(True).alias("leads")).unionByName(
+        shares.select(F.col("neighbor").alias("term"), F.lit(False).alias("leads"))
+    )
+    scores = staged(ends.groupBy("term").agg(F.max("leads").alias("leads")), "terms")
+    size = scores.count()
+    scores, change = scores.withColumn("score", F.lit(1.0 / max(size, 1))), 1.0
+    while size and change > tolerance:
+        stuck = scores.agg(F.sum(F.when(~F.col("leads"), F.col("score")))).first()[0] or 0.0
+        moved = shares.join(scores.select("term", "score").hint("merge"), "term").groupBy(F.col("neighbor").alias("term"))
+        moved = moved.agg(F.sum(F.col("score") * F.col("share")).alias("moved"))
+        base = (1 - damping + damping * stuck) / size
+        new = F.lit(base) + damping * F.coalesce("moved", F.lit(0.0))
+        step = scores.withColumnRenamed("score", "old").join(moved, "term", "left").select("term", "leads", "old", new.alias("score"))
+        step = staged(step, "term-scores")
+        change = step.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        scores = step.drop("old")
+    return scores.select("term", "score")
+
+
 def occurrence_stripes(df: DataFrame, terms: str = "terms", keep: Sequence[str] = ()) -> DataFrame:
     """One neighbour-count map per term occurrence with a non-empty window:
     ``keep``, ``pos``, ``term``, ``stripe``.

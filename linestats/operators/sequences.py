@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linestats.functions import sequences as S
+from linestats.session import staged
 
 
 def flag_sequences(
@@ -123,8 +124,37 @@ def _parity_step(s, x):
     return F.when(x.isNull(), s).when((s == _PARITY_FAILED) | (r == s), _PARITY_FAILED).otherwise(r)
 
 
-def _has(x, v):
-    return F.coalesce(F.bool_or(x == v), F.lit(False))
+def _gcd(a: Column, b: Column) -> Column:
+    """Greatest common divisor of two numbers from 0 on; 0 and ``x`` have ``x``."""
+    pair = lambda x, y: F.struct(x.alias("a"), y.alias("b"))
+    step = lambda s, _: F.when(s["b"] == 0, s).otherwise(pair(s["b"], F.try_mod(s["a"], s["b"])))
+    # Two 64-bit numbers take under 92 divisions; most elements need none.
+    loop = F.aggregate(F.sequence(F.lit(1), F.lit(92)), pair(a, b), step)["a"]
+    return F.when(b == 0, a).when(F.coalesce(F.try_mod(b, a) == 0, F.lit(False)), a).otherwise(loop)
+
+
+def _summary(first, divisor, low, multiple, three, four, parity) -> Column:
+    """What is known of a part of a sequence: its first element, the common divisor of the
+    later ones and whether one of these is below 1, whether it has a multiple of 6, 10 or
+    15, a 3 and a 4, and the parity state that each state before it leads to."""
+    return F.struct(
+        first.cast("long").alias("first"), divisor.cast("long").alias("divisor"), low.alias("low"),
+        multiple.alias("multiple"), three.alias("three"), four.alias("four"), parity.alias("parity"),
+    )
+
+
+def _joined(a: Column, b: Column) -> Column:
+    """The summary of two parts, ``b`` after ``a``."""
+    later = _gcd(a["divisor"], _gcd(b["divisor"], F.abs(F.coalesce(b["first"], F.lit(0)))))
+    low = a["low"] | b["low"] | F.coalesce(b["first"] <= 0, F.lit(False))
+    empty = a["first"].isNull()
+    return _summary(
+        F.coalesce(a["first"], b["first"]),
+        F.when(empty, b["divisor"]).otherwise(later),
+        F.when(empty, b["low"]).otherwise(low),
+        a["multiple"] | b["multiple"], a["three"] | b["three"], a["four"] | b["four"],
+        F.transform(a["parity"], lambda s: F.get(b["parity"], s)),
+    )
 
 
 def ordered_sequence_predicates(
@@ -135,34 +165,36 @@ def ordered_sequence_predicates(
     ``presence_implies``, ``never_both``, ``multiples_of_first``,
     ``alternates_parity``.
 
-    Null elements are ignored; a key whose elements are all null is an empty
-    sequence.  The three order-free predicates are partial aggregates; the
-    first element comes from ``min_by`` and the others are then checked
-    against it after a join on ``key``; the parity wave is a state machine
-    folded by :func:`ordered_fold`.
+    Null elements are ignored; a key whose elements are all null is an empty sequence.
+    Each element is a summary of itself, and summaries of neighbouring parts join to one of
+    both, so one pass answers all predicates.  Rows are cut into ordered parts by range, as
+    in :func:`ordered_fold`; a long sequence has at most one summary per task.  ``df`` is read once.
     """
-    x = F.col(value)
-    order = F.struct(*[F.col(o) for o in order_by], x)
-    multiple = (x % 6 == 0) | (x % 10 == 0) | (x % 15 == 0)
-    flat = df.groupBy(*key).agg(
-        F.coalesce(~F.bool_or(multiple), F.lit(True)).alias("has_no_multiples"),
-        (~_has(x, 4) | _has(x, 3)).alias("presence_implies"),
-        (~(_has(x, 3) & _has(x, 4))).alias("never_both"),
-        F.min_by(x, F.when(x.isNotNull(), order)).alias("__first"),
-    )
-    with_first = df.select(*key, x.alias("__y")).where(F.col("__y").isNotNull()).join(
-        flat.select(*key, "__first"), on=list(key)
-    )
-    fails = ~((F.col("__y") > 0) & F.coalesce(F.try_mod(F.col("__y"), F.col("__first")) == 0, F.lit(False)))
-    bad = with_first.groupBy(*key).agg(F.count(F.when(fails, 1)).alias("__bad"))
-    first = F.col("__first")
-    later_bad = F.col("__bad") - F.when(first <= 0, 1).otherwise(0)
-    multiples_of_first = F.when(first.isNotNull(), (first != -1) & (F.coalesce(later_bad, F.lit(0)) == 0))
-    parity = ordered_fold(df, key, order_by + [value], value, 4, _parity_step).select(
-        *key, (F.col("state") != _PARITY_FAILED).alias("alternates_parity")
-    )
-    out = flat.join(bad, on=list(key), how="left").join(parity, on=list(key), how="left")
-    return out.select(
-        *key, "has_no_multiples", "presence_implies", "never_both",
-        multiples_of_first.alias("multiples_of_first"), "alternates_parity",
+    rows = staged(df.select(*key, *order_by, F.col(value).cast("long").alias("__x")), "sequence-elements")
+    order = [*order_by, "__x"]
+    ranged = rows.repartitionByRange(*key, *order).withColumn("__part", F.spark_partition_id())
+    entry = F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)])
+    parts = ranged.groupBy(*key, "__part").agg(F.array_sort(F.collect_list(entry)).alias("__e"))
+    no, same = F.lit(False), F.array(*[F.lit(i) for i in range(4)])
+    empty = _summary(F.lit(None), F.lit(0), no, no, no, no, same)
+
+    def single(x: Column) -> Column:
+        multiple = (x % 6 == 0) | (x % 10 == 0) | (x % 15 == 0)
+        return _summary(x, F.lit(0), no, multiple, x == 3, x == 4, F.transform(same, lambda s: _parity_step(s, x).cast("int")))
+
+    last = f"o{len(order) - 1}"
+    elements = F.filter(F.transform("__e", lambda e: e[last]), lambda x: x.isNotNull())
+    parts = parts.select(*key, "__part", F.aggregate(elements, empty, lambda a, x: _joined(a, single(x))).alias("__s"))
+    whole = parts.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("__part", "__s"))).alias("__parts"))
+    found = whole.select(*key, F.aggregate("__parts", empty, lambda a, p: _joined(a, p["__s"])).alias("s"))
+    first, divisor = F.col("s.first"), F.col("s.divisor")
+    # No later element leaves 0, which any first one but 0 divides.
+    divides = (divisor == 0) | F.coalesce(F.try_mod(divisor, first) == 0, no)
+    return found.select(
+        *key,
+        (~F.col("s.multiple")).alias("has_no_multiples"),
+        (~F.col("s.four") | F.col("s.three")).alias("presence_implies"),
+        (~(F.col("s.three") & F.col("s.four"))).alias("never_both"),
+        F.when(first.isNotNull(), (first != -1) & ~F.col("s.low") & divides).alias("multiples_of_first"),
+        (F.get("s.parity", F.lit(0)) != _PARITY_FAILED).alias("alternates_parity"),
     )

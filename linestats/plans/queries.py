@@ -462,6 +462,11 @@ def stripe_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.stripe_segments(counts, 1000)
 
 
+def term_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each term is to the text lines, by a random walk along neighbour pairs."""
+    return C.term_importance(staged(_text_pair_counts(spark, base_dir), "pair-counts"))
+
+
 def click_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of each actor, cut where 30 minutes pass without an event."""
     table = new_run_dir(spark, "click_sessions") + "/events"

@@ -125,3 +125,25 @@ def test_totals_of_a_very_long_line_match_its_pairs(spark):
     long = spark.createDataFrame([([f"t{i % 1000}" for i in range(100_000)],)], "terms array<string>")
     got = dict(map(tuple, window_totals(long).collect()))
     assert got["t0"] == 100_000 - 0 - 100 and got["t999"] == 100_000 - 999 - 100
+
+
+def test_term_importance_is_the_fixed_point_of_the_walk(spark):
+    import numpy as np
+
+    found = C.term_importance(spark.createDataFrame([("A", "B", 1)], "term string, neighbor string, n long"))
+    assert {r.term: round(r.score, 4) for r in found.collect()} == {"A": 0.3509, "B": 0.6491}
+    rng = np.random.default_rng(5)
+    n = rng.integers(0, 4, (30, 30)) * (rng.random((30, 30)) < 0.2)
+    n[7] = 0  # a term without neighbours
+    n[3, 7] = n[7, 7] + 5
+    np.fill_diagonal(n, 0)
+    rows = [(f"t{i}", f"t{j}", int(n[i, j])) for i in range(30) for j in range(30) if n[i, j]]
+    used = sorted({int(t[1:]) for r in rows for t in r[:2]})
+    n = n[np.ix_(used, used)].astype(float)
+    total = n.sum(1, keepdims=True)
+    walk = np.where(total > 0, n / np.maximum(total, 1), 1 / len(used))
+    want = np.linalg.solve(np.eye(len(used)) - 0.85 * walk.T, np.full(len(used), 0.15 / len(used)))
+    got = {r.term: r.score for r in C.term_importance(spark.createDataFrame(rows, "term string, neighbor string, n long")).collect()}
+    assert len(got) == len(used)
+    assert all(abs(got[f"t{t}"] / w - 1) < 1e-3 for t, w in zip(used, want))
+    assert C.term_importance(spark.createDataFrame([], "term string, neighbor string, n long")).count() == 0

@@ -129,3 +129,20 @@ def test_row_stored_predicates_match_array_predicates(spark):
     for key, seq in arrays.items():
         for name in five:
             assert got[key][name] == plain(name, seq), (name, seq)
+
+
+def test_row_stored_predicates_equal_those_of_arrays(spark):
+    import random
+
+    from linestats.operators import sequences as SQ
+
+    rng = random.Random(12)
+    made = [[rng.choice([1, 2, 3, 4, 6, 8, 12, -1, 0, -4, 7, 2147483647, None]) for _ in range(rng.randint(1, 5))] for _ in range(400)]
+    made += [[2] + [rng.choice([4, 6, 8, 10]) for _ in range(rng.randint(0, 900))] for _ in range(8)]  # spread over tasks
+    made += [[5, 10, 35, 15], [0], [0, 5], [-1], [-2, 4], [None, None]]
+    rows = [(k, i, x) for k, xs in enumerate(made) for i, x in enumerate(xs)]
+    names = ["has_no_multiples", "presence_implies", "never_both", "multiples_of_first", "alternates_parity"]
+    got = SQ.ordered_sequence_predicates(spark.createDataFrame(rows, "k long, i int, x int").repartition(6), ["k"], ["i"], "x")
+    arrays = spark.createDataFrame(list(enumerate(made)), "k long, a array<int>")
+    want = SQ.flag_sequences(arrays, "a", names, keep=["k"])
+    assert sorted(map(tuple, got.select("k", *names).collect())) == sorted(map(tuple, want.collect()))
