@@ -23,11 +23,14 @@ def test_core_plans_stay_in_the_jvm_with_partial_aggregates(spark, data_root):
         Q.pair_counts(spark, base),
         Q.documents_word_count(spark, base),
         Q.host_sum_count(spark, base),
-        Q.click_path_relative_frequency(spark, base),
+        Q._click_path_counts(spark, base),
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "partial_" in plan
+    # Its counts and totals are written as tables before this last join.
+    plan = _plan(Q.click_path_relative_frequency(spark, base))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "Join" in plan
 
 
 def test_log_scan_reads_only_needed_columns(spark, data_root):
