@@ -49,7 +49,8 @@ def meeting_groups(df: DataFrame, key: str, member: str, limit: int) -> DataFram
     group of its own, so that no task holds more than two parts.  Keys with a
     single row have no partner and go.  Adds ``group`` (``key:part:part``) and ``part``.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    # As a table, the sizes are broadcast if small; otherwise a hot key's rows can be split.
+    sizes = staged(df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1"), "group-sizes")
     parts = F.ceil(F.col("__n") / F.lit(limit)).cast("int")
     part = F.pmod(F.xxhash64(member), parts).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))

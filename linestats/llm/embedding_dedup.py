@@ -3,8 +3,11 @@
 A table of the index projects every unit vector to a few random planes of eight
 dimensions and rounds each projection to the nearest point of the E8 lattice, the
 densest packing there is, so a cell is almost a ball and close vectors tend to
-share it.  A vector is stored in its own cell and probes the neighbouring cells
-it lies nearest to.  Vectors that meet in any table are compared by exact cosine.
+share it.  A vector is stored in its own cell and probes the neighbouring cell
+it lies nearest to.
+
+Cells hold 128-bit sketches, not vectors.  Only vectors whose sketches are close to
+another one's in some cell are fetched and compared by exact cosine.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from linestats.llm.components import connected_components
 TABLES = 12
 SCALE = 0.7
 CELL_VECTORS = 4096
+SKETCH_BITS = 128
 
 
 def _nearest_d8(x: np.ndarray) -> np.ndarray:
@@ -61,9 +65,25 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def sketches(vectors: np.ndarray, seed: int = 7) -> np.ndarray:
+    """On which side of ``SKETCH_BITS`` random planes each vector lies, as ``(rows, 2)`` words."""
+    planes = np.random.default_rng([seed, SKETCH_BITS]).standard_normal((vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
+
+def sketch_radius(min_cosine: float) -> int:
+    """The bits in which sketches of vectors with that cosine can differ.
+
+    A bit differs with the probability ``angle / pi``.  Four and a half standard
+    deviations above the mean leave out fewer than one pair in 100,000.
+    """
+    odds = np.arccos(min_cosine) / np.pi
+    return int(np.ceil(SKETCH_BITS * odds + 4.5 * np.sqrt(SKETCH_BITS * odds * (1 - odds))))
+
+
 def cells(vectors: DataFrame, tables: int) -> DataFrame:
-    """``first, vector, cell``: every vector in its own and its neighbouring cell."""
-    kinds = pa.schema([("first", pa.int64()), ("vector", pa.list_(pa.float64())), ("cell", pa.string())])
+    """``first, a, b, cell``: every vector's sketch in its own and its neighbouring cell."""
+    kinds = pa.schema([("first", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("cell", pa.string())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,12 +93,37 @@ def cells(vectors: DataFrame, tables: int) -> DataFrame:
             for size in np.unique(sizes).tolist():  # vectors of other lengths never compare
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 unit = _unit(part)
+                a, b = map(pa.array, sketches(unit).T)
                 for table in range(tables):
-                    for found in lattice_cells(unit, table).T.tolist():
-                        names = [f"{size}.{table}.{x}" for x in found]
-                        yield pa.record_batch([part.column("first"), part.column("vector"), pa.array(names)], schema=kinds)
+                    # Cells are known by 40 bits: two that share them only add comparisons.
+                    for found in (lattice_cells(unit, table).T.view(np.uint64) >> np.uint64(24)).tolist():
+                        names = [f"{size}.{table}.{x:x}" for x in found]
+                        yield pa.record_batch([part.column("first"), a, b, pa.array(names)], schema=kinds)
+
+    return vectors.select("first", "vector").mapInArrow(encode, "first long, a long, b long, cell string")
+
+
+def candidate_sets(dealt: DataFrame, radius: int) -> DataFrame:
+    """``root, first``: vectors connected by close sketches within a cell, in sets named by
+    their smallest member.  Sets that several tables find are returned once."""
+    kinds = pa.schema([("root", pa.int64()), ("first", pa.int64())])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups_of(batches):
+            ids, at = np.unique(group.column("first").to_numpy(), return_index=True)
+            a, b = (group.column(c).to_numpy()[at].view(np.uint64) for c in "ab")
+
+            def near(front: np.ndarray, rest: np.ndarray) -> np.ndarray:
+                apart = np.bitwise_count(a[front][:, None] ^ a[rest]) + np.bitwise_count(b[front][:, None] ^ b[rest])
+                return (apart <= radius).any(0)
+
+            if found := spanning_links(len(ids), near):
+                ends = np.array(found)
+                roots = np.unique(ends[:, 0])
+                root, first = np.append(ends[:, 0], roots), np.append(ends[:, 1], roots)
+                yield pa.record_batch([pa.array(ids[root]), pa.array(ids[first])], schema=kinds)
 
-    return vectors.select("first", "vector").mapInArrow(encode, "first long, vector array<double>, cell string")
+    return by_group(dealt.select("group", "first", "a", "b")).mapInArrow(gather, "root long, first long").distinct()
 
 
 def link_vectors(
@@ -106,6 +151,8 @@ def link_vectors(
     )
     points = staged(points.withColumn("first", F.monotonically_increasing_id()), "vectors")
     dealt = meeting_groups(cells(points, tables), "cell", "first", CELL_VECTORS)
+    sets = staged(candidate_sets(dealt, sketch_radius(min_cosine)), "candidate-sets")
+    near = meeting_groups(sets.withColumn("root", F.col("root").cast("string")), "root", "first", CELL_VECTORS)
     pair = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +164,8 @@ def link_vectors(
                 ends = np.array(found)
                 yield pa.record_batch([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])], schema=pair)
 
-    links = by_group(dealt.select("group", "first", "vector")).mapInArrow(link, "u long, v long")
+    fetched = near.select("group", "first").join(points.select("first", "vector"), "first")
+    links = by_group(fetched).mapInArrow(link, "u long, v long")
     components = connected_components(links).withColumnRenamed("node", "first")
     members = staged(points.join(components, "first"), "linked-vectors")
     # All partners of a vector are in its component: count them there, in blocks.

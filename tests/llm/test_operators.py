@@ -307,3 +307,18 @@ def test_linked_vectors(spark, monkeypatch):
     assert [links[i] for i in range(len(x))] == want.tolist()
     assert all(r.n_links == 0 and r.component_id == r.vec_id for r in got if r.vec_id >= 900)
     assert {r.component_id for r in got if r.vec_id >= 60 and r.vec_id < 91} == {0}
+
+
+def test_recall_near_the_threshold(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosines = np.repeat([0.901, 0.91, 0.92, 0.93, 0.95], 200)
+    one = unit(rng.standard_normal((len(cosines), 64)))
+    side = rng.standard_normal(one.shape)
+    side = unit(side - (side * one).sum(1, keepdims=True) * one)
+    other = cosines[:, None] * one + np.sqrt(1 - cosines**2)[:, None] * side
+    rows = [(i, v) for i, v in enumerate(np.concatenate([one, other]).tolist())]
+    found = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    linked = np.array([r.n_links for r in found.orderBy("vec_id").collect()])[: len(cosines)] > 0
+    recall = linked.reshape(5, 200).mean(1)
+    assert recall[0] >= 0.92 and recall[1:].min() >= 0.95, recall
