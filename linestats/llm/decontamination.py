@@ -2,23 +2,55 @@
 
 An item with an error budget of ``e`` edits is cut into ``e + 1`` pieces.  By the
 pigeonhole principle at least one piece is unchanged in any copy within the
-budget.  One automaton finds the exact hits of all pieces, and around each hit
-Myers' bit-parallel algorithm computes the edit distance of the whole item
-(Myers, *A Fast Bit-Vector Algorithm for Approximate String Matching*, 1999).
+budget.  Pieces are joined with the documents by hash.  Around each hit, Myers'
+bit-parallel algorithm computes the edit distance of the whole item (Myers, *A Fast
+Bit-Vector Algorithm for Approximate String Matching*, 1999).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linestats.llm.common import HashFilter, row_key, staged
+
 ERROR_RATE = 0.05
 MIN_CHARACTERS = 40
-BLOCK_CHARACTERS = 20_000_000
+HASHED_CHARACTERS = 20  # of each piece; longer pieces are known by their beginning
+STRETCH = 1 << 16
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(STRETCH + HASHED_CHARACTERS, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
+def substring_hashes(text: str, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of all substrings that have one of the ``sizes``, in runs of neighbours.
+
+    Each run comes with the place of its first substring.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    for start in range(0, len(codes), STRETCH):
+        part = codes[start : start + STRETCH + HASHED_CHARACTERS - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _UP[: len(part)], out=sums[1:])
+        for size in sizes:
+            many = min(STRETCH, len(part) - size + 1)
+            if many > 0:
+                found = (sums[size : size + many] - sums[:many]) * _DOWN[:many] + np.uint64(size)
+                found *= _MIX
+                yield start, found ^ found >> np.uint64(32)
 
 
 def normalized(text: str) -> str:
@@ -65,18 +97,90 @@ def inside_word(item: str, text: str, begin: int) -> bool:
     return (item[0].isalnum() and text[max(0, begin - 1) : begin].isalnum()) or (item[-1].isalnum() and text[end : end + 1].isalnum())
 
 
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, shortest: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, without those under ``shortest`` characters."""
-    block, size = [], 0
-    for row in benchmark.select(F.col(id_col).cast("long"), text_col).dropna().toLocalIterator():
-        item = normalized(row[1])
-        if len(item) >= shortest:
-            block.append((row[0], item))
-            size += len(item)
-        if size >= BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-    yield block
+def normalized_items(benchmark: DataFrame, id_col: str, text_col: str, shortest: int) -> DataFrame:
+    """``number, item_id, item``: the items of at least ``shortest`` characters."""
+    kinds = pa.schema([("item_id", pa.int64()), ("item", pa.string())])
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [normalized(x) for x in batch.column("item").to_pylist()]
+            kept = pa.array([len(x) >= shortest for x in items], pa.bool_())
+            yield pa.record_batch([batch.column("item_id"), pa.array(items, pa.string())], schema=kinds).filter(kept)
+
+    rows = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("item")).dropna()
+    items = rows.mapInArrow(normalize, "item_id long, item string")
+    return staged(items.withColumn("number", F.monotonically_increasing_id()), "benchmark-items")
+
+
+def item_pieces(items: DataFrame, error_rate: float) -> DataFrame:
+    """``hash, size, number, place, length, errors``: the pieces of all items."""
+    kinds = pa.schema([(c, pa.int64()) for c in ("hash", "size", "number", "place", "length", "errors")])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for number, item in zip(batch.column("number").to_pylist(), batch.column("item").to_pylist()):
+                errors = budget(item, error_rate)
+                for place, piece in pieces_of(item, errors):
+                    size = min(len(piece), HASHED_CHARACTERS)
+                    _, found = next(substring_hashes(piece[:size], [size]))
+                    out.append((int(found.view(np.int64)[0]), size, number, place, len(item), errors))
+            yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in range(6)], schema=kinds)
+
+    pieces = items.select("number", "item").mapInArrow(cut, ", ".join(f"{c} long" for c in kinds.names))
+    return staged(pieces, "benchmark-pieces")
+
+
+def piece_hits(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``a, b, at, hash``: where documents may hold a piece."""
+    sizes = sorted(r["size"] for r in pieces.select("size").distinct().collect())  # 1 to HASHED_CHARACTERS
+    known = HashFilter(pieces)
+    kinds = pa.schema([(c, pa.int64()) for c in ("a", "b", "at", "hash")])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(c).to_numpy() for c in "ab")
+            found = []
+            for i, text in enumerate(batch.column("text")):
+                for start, hashes in substring_hashes(normalized(text.as_py()), sizes):
+                    at = np.flatnonzero(known.has(hashes))
+                    if len(at):
+                        found.append((np.full(len(at), i), at + start, hashes[at]))
+            if found:
+                doc, at, hashes = map(np.concatenate, zip(*found))
+                yield pa.record_batch([pa.array(x) for x in (a[doc], b[doc], at, hashes.view(np.int64))], schema=kinds)
+
+    return rows.select("key.a", "key.b", "text").mapInArrow(scan, "a long, b long, at long, hash long")
+
+
+def suspect_parts(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """``row, doc_id, number, errors, first, begin, part``: the text around each possible copy.
+
+    ``first`` is where the part begins, ``begin`` where the copy should, within the part.
+    """
+    names = "row long, doc_id long, number long, errors long, first long, begin long, part string"
+    kinds = pa.schema([(c, pa.int64()) for c in ("row", "doc_id", "number", "errors", "first", "begin")] + [("part", pa.string())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row, doc, text, found in zip(*(batch.column(c) for c in ("row", "doc_id", "text", "copies"))):
+                text, last = normalized(text.as_py()), None
+                for number, errors, length, begin in sorted(tuple(x.values()) for x in found.as_py()):
+                    # Hits of one copy's pieces begin within the budget of each other.
+                    if last and last[0] == number and begin - last[1] <= errors:
+                        continue
+                    last = number, begin
+                    first = max(0, begin - 2 * errors - 1)
+                    part = text[first : begin + length + 3 * errors + 1]
+                    out.append((row.as_py(), doc.as_py(), number, errors, first, begin - first, part))
+            columns = [pa.array([x[k] for x in out], kind.type) for k, kind in enumerate(kinds)]
+            yield pa.record_batch(columns, schema=kinds)
+
+    of_document = copies.groupBy("a", "b").agg(F.collect_set(F.struct("number", "errors", "length", "begin")).alias("copies"))
+    texts = rows.select("doc_id", "key.a", "key.b", "text").join(of_document, ["a", "b"])
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "copies")
+    return staged(numbered.mapInArrow(cut, names), "suspect-parts")
 
 
 def find_leaks(
@@ -99,50 +203,33 @@ def find_leaks(
     Null texts, items and item ids and empty items never match; repeated rows are
     each reported.
     """
-    kinds = pa.schema([(c, pa.int64()) for c in ("doc_id", "item_id", "errors", "start", "end")])
-
-    def search(items: list[tuple[int, str]]) -> DataFrame:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import ahocorasick
-
-            places: dict[str, list[tuple[int, int]]] = {}
-            for number, (_, item) in enumerate(items):
-                for place, piece in pieces_of(item, budget(item, error_rate)):
-                    places.setdefault(piece, []).append((number, place + len(piece) - 1))
-            machine = ahocorasick.Automaton()
-            for piece, found in places.items():
-                machine.add_word(piece, found)
-            machine.make_automaton()
-            for batch in batches:
-                out = []
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    text = normalized(text.as_py())
-                    best: dict[int, tuple[int, int, int]] = {}
-                    tried: dict[int, int] = {}  # where the last copy examined begins
-                    for end, hits in machine.iter(text):
-                        for number, place in hits:
-                            item = items[number][1]
-                            errors, begin = budget(item, error_rate), end - place
-                            if len(item) < MIN_CHARACTERS:
-                                if number not in best and not inside_word(item, text, begin):
-                                    best[number] = (0, begin, begin + len(item))
-                                continue
-                            # Hits of one copy's pieces begin within the budget of each other.
-                            if abs(tried.get(number, -len(text)) - begin) <= errors:
-                                continue
-                            tried[number] = begin
-                            first = max(0, begin - 2 * errors)
-                            distance, at = best_match(item, text[first : begin + len(item) + 3 * errors])
-                            if distance <= errors:
-                                found = (distance, max(0, first + at - len(item)), first + at)
-                                best[number] = min(best.get(number, found), found)
-                    out += [(doc, items[n][0], *x) for n, x in sorted(best.items())]
-                yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in range(5)], schema=kinds)
-
-        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-        return rows.mapInArrow(scan, "doc_id long, item_id long, errors long, start long, end long")
-
-    blocks = [search(items) for items in item_blocks(benchmark, item_id_col, item_text_col, max(1, shortest)) if items]
-    if not blocks:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, errors long, start long, end long")
-    return reduce(DataFrame.unionByName, blocks)
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(id_col, text_col).alias("key"), text.alias("text"))
+    rows = rows.where("text is not null")
+    items = normalized_items(benchmark, item_id_col, item_text_col, max(1, shortest))
+    pieces = item_pieces(items, error_rate)
+    hits = staged(piece_hits(rows, pieces), "piece-hits")
+    copies = hits.join(pieces, "hash").select("a", "b", "number", "errors", "length", (F.col("at") - F.col("place")).alias("begin"))
+    parts = suspect_parts(rows, copies)
+    names = ("row", "doc_id", "item_id", "errors", "start", "end", "number")
+    kinds = pa.schema([(c, pa.int64()) for c in names])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for x in batch.to_pylist():
+                item, part, begin, first = x["item"], x["part"], x["begin"], x["first"]
+                if len(item) >= MIN_CHARACTERS:
+                    distance, at = best_match(item, part)
+                elif begin >= 0 and part.startswith(item, begin) and not inside_word(item, part, begin):
+                    distance, at = 0, begin + len(item)
+                else:
+                    continue
+                if distance <= x["errors"]:
+                    end = first + at
+                    out.append((x["row"], x["doc_id"], x["item_id"], distance, max(0, end - len(item)), end, x["number"]))
+            yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in range(7)], schema=kinds)
+
+    found = parts.join(items, "number").mapInArrow(verify, ", ".join(f"{c} long" for c in names))
+    best = found.groupBy("row", "doc_id", "number", "item_id").agg(F.min(F.struct("errors", "start", "end")).alias("best"))
+    return best.select("doc_id", "item_id", "best.*")

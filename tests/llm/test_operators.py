@@ -215,6 +215,35 @@ def test_short_items_leak_as_whole_words(spark):
     assert got == {(1, 1, 0, 3, 18), (1, 2, 0, 3, 17), (3, 2, 0, 0, 14)}
 
 
+def test_leaks_against_a_search_of_all_texts(spark):
+    rng = random.Random(4)
+
+    def edited(text, edits):
+        for _ in range(edits):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", "q", text[at] + "z"]) + text[at + 1 :]
+        return text
+
+    items = [(i, prose(300 + i, 9 + i)) for i in range(12)] + [(50, "oak"), (51, "\U0001f600 é"), (3, prose(303, 12)), (None, "x"), (52, "")]
+    texts = [prose(400 + i, 30) + " " + edited(items[i % 12][1], i % 7) + " " + prose(500 + i, 5) for i in range(40)]
+    texts += ["", "oak", "oaks", "an OAK", "a \U0001f600  É b", texts[0] * 400, items[5][1][5:], "\n " + items[6][1]]
+    rows = list(enumerate(texts)) + [(0, texts[0]), (None, texts[0]), (900, None)]
+    want = []
+    for doc, text in rows:
+        for number, item in items:
+            text_, item_ = decontamination.normalized(text or ""), decontamination.normalized(item)
+            if number is None or not item_ or text is None:
+                continue
+            if len(item_) < decontamination.MIN_CHARACTERS:
+                if f" {item_} " in f" {text_} ":
+                    want.append((doc, number, 0))
+            elif (errors := decontamination.best_match(item_, text_)[0]) <= len(item_) * 0.05:
+                want.append((doc, number, errors))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted([(r.doc_id, r.item_id, r.errors) for r in got], key=str) == sorted(want, key=str)
+
+
 def test_edit_distance_against_a_table():
     rng = random.Random(3)
     for _ in range(60):
