@@ -20,7 +20,7 @@ from linestats.llm.common import HashFilter, row_key, staged
 
 ERROR_RATE = 0.05
 MIN_CHARACTERS = 40
-HASHED_CHARACTERS = 20  # of each piece; longer pieces are known by their beginning
+HASHED_CHARACTERS = 16  # of each piece; pieces of items from 80 characters on all have as many
 STRETCH = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
