@@ -147,3 +147,20 @@ def test_term_importance_is_the_fixed_point_of_the_walk(spark):
     assert len(got) == len(used)
     assert all(abs(got[f"t{t}"] / w - 1) < 1e-3 for t, w in zip(used, want))
     assert C.term_importance(spark.createDataFrame([], "term string, neighbor string, n long")).count() == 0
+
+
+def test_counts_by_part_shuffle_terms_and_no_pairs(spark):
+    rnd = random.Random(3)
+    seqs = [[rnd.choice("abcdeAB*!é😀") * rnd.randint(1, 9) for _ in range(rnd.randint(0, 900))] for _ in range(8)]
+    df = _seqs(spark, [*seqs, [], ["x"], None, ["y", "y"]])
+    counts = C.pair_counts_by_part(df)
+    want = {(r.term, r.neighbor): r.n for r in C.pair_counts(df).collect()}
+    assert {(r.term, r.neighbor): r.n for r in counts.collect()} == want
+    assert counts.select("term", "part").distinct().count() == len({t for t, _ in want}) > counts.select("part").distinct().count() > 1
+    # Folded, ranked and cut by term, the pairs stay in the tasks that counted them.
+    for found in (counts.select("*"), C.pairs_to_stripes(counts), C.top_neighbors(counts), C.stripe_segments(counts)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    plain = C.pair_counts(df)
+    got = {(r.term, r.segment): (r.total, dict(r.stripe)) for r in C.stripe_segments(counts, 7).collect()}
+    assert got == {(r.term, r.segment): (r.total, dict(r.stripe)) for r in C.stripe_segments(plain, 7).collect()}
+    assert sorted(C.top_neighbors(counts, 3).collect()) == sorted(C.top_neighbors(plain, 3).collect())
