@@ -1,9 +1,12 @@
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from linestats.functions.numbers import freq_of, round_freq
 from linestats.operators import cooccurrence as C
+from linestats.plans import queries
 
 
 def _seqs(spark, seqs):
@@ -164,3 +167,35 @@ def test_counts_by_part_shuffle_terms_and_no_pairs(spark):
     got = {(r.term, r.segment): (r.total, dict(r.stripe)) for r in C.stripe_segments(counts, 7).collect()}
     assert got == {(r.term, r.segment): (r.total, dict(r.stripe)) for r in C.stripe_segments(plain, 7).collect()}
     assert sorted(C.top_neighbors(counts, 3).collect()) == sorted(C.top_neighbors(plain, 3).collect())
+
+
+def test_many_parts_are_counted_in_passes_over_few_copies(spark, monkeypatch):
+    rnd = random.Random(4)
+    df = _seqs(spark, [[f"t{int(rnd.paretovariate(0.7))}" for _ in range(rnd.randint(0, 90))] for _ in range(60)])
+    monkeypatch.setattr(C, "PAIRS_PER_PART", 2_000)
+    tasks = C._number_of_parts(df, "terms")
+    assert tasks > 3 * C.FEW_PARTS
+    plain = C.pair_counts(df)
+    counts = C.pair_counts_by_part(df)
+    assert sorted(counts.drop("part").collect()) == sorted(plain.collect())
+    assert counts.select("part").distinct().count() <= C.FEW_PARTS
+    maps = C.pair_counts_by_part(df, fold=C.pairs_to_stripes)
+    assert {r.term: r.stripe for r in maps.collect()} == {r.term: r.stripe for r in C.pairs_to_stripes(plain).collect()}
+    # All passes read the same shuffled rows, and folding shuffles nothing.
+    plan = maps._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    # A reused exchange is printed with the one that it reuses.
+    passes = -(-tasks // C.FEW_PARTS)
+    assert (plan.count("ReusedExchange"), plan.count(" Exchange ")) == (passes - 1, passes)
+
+
+@pytest.mark.parametrize("query", ["co_count_stripes"])
+def test_what_is_made_of_each_term_shuffles_no_pairs(spark, data_root, monkeypatch, query):
+    monkeypatch.setattr(C, "PAIRS_PER_PART", 20_000)
+    found = getattr(queries, query)(spark, f"{data_root}/sf0.001")
+    assert found.count() > 0
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    # One shuffle, of terms, to few parts; all passes read it.
+    assert plan.count(" Exchange ") - plan.count("ReusedExchange") == 1
+    assert "ReusedExchange" in plan
+    assert all(int(parts) <= C.FEW_PARTS for parts in re.findall(r"direct_shuffle_partition_id\S+ (\d+)", plan))
