@@ -202,7 +202,7 @@ def test_frequent_pairs_leave_rare_terms_out_first(spark, monkeypatch):
     assert C.frequent_pairs(_seqs(spark, [["x"], []])).count() == 0
 
 
-@pytest.mark.parametrize("query", ["co_count_stripes", "stripe_segments"])
+@pytest.mark.parametrize("query", ["co_count_stripes", "stripe_segments", "top_pairs_per_term"])
 def test_what_is_made_of_each_term_shuffles_no_pairs(spark, data_root, monkeypatch, query):
     monkeypatch.setattr(C, "PAIRS_PER_PART", 20_000)
     found = getattr(queries, query)(spark, f"{data_root}/sf0.001")
