@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from linestats.functions.numbers import freq_of, round_freq
 from linestats.operators import cooccurrence as C
-from linestats.plans import queries
+from linestats.plans import jobs, queries
 
 
 def _seqs(spark, seqs):
@@ -202,14 +202,29 @@ def test_frequent_pairs_leave_rare_terms_out_first(spark, monkeypatch):
     assert C.frequent_pairs(_seqs(spark, [["x"], []])).count() == 0
 
 
-@pytest.mark.parametrize("query", ["co_count_stripes", "stripe_segments", "top_pairs_per_term"])
-def test_what_is_made_of_each_term_shuffles_no_pairs(spark, data_root, monkeypatch, query):
-    monkeypatch.setattr(C, "PAIRS_PER_PART", 20_000)
-    found = getattr(queries, query)(spark, f"{data_root}/sf0.001")
-    assert found.count() > 0
-    found.collect()
+def _assert_only_terms_are_shuffled(found):
+    assert len(found.collect()) > 0
     plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     # One shuffle, of terms, to few parts; all passes read it.
     assert plan.count(" Exchange ") - plan.count("ReusedExchange") == 1
     assert "ReusedExchange" in plan
     assert all(int(parts) <= C.FEW_PARTS for parts in re.findall(r"direct_shuffle_partition_id\S+ (\d+)", plan))
+
+
+def _write_lines(spark, folder):
+    rnd = random.Random(8)
+    rows = [("f", i, i, " ".join(f"t{int(rnd.paretovariate(0.7))}" for _ in range(90))) for i in range(40)]
+    spark.createDataFrame(rows, "file string, line_id long, line_no long, value string").write.parquet(f"{folder}/text_lines.parquet")
+
+
+@pytest.mark.parametrize("query", ["co_count_stripes", "stripe_segments", "top_pairs_per_term"])
+def test_what_is_made_of_each_term_shuffles_no_pairs(spark, scratch, monkeypatch, query):
+    monkeypatch.setattr(C, "PAIRS_PER_PART", 5_000)
+    _write_lines(spark, scratch)
+    _assert_only_terms_are_shuffled(getattr(queries, query)(spark, scratch))
+
+
+def test_rows_of_the_stripes_job_shuffle_no_pairs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(C, "PAIRS_PER_PART", 5_000)
+    _write_lines(spark, scratch)
+    _assert_only_terms_are_shuffled(jobs.stripes_rows(spark.read.parquet(f"{scratch}/text_lines.parquet")))
