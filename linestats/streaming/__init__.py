@@ -2,10 +2,10 @@
 
 Every job follows one pattern:
 
-* ids that may be redelivered (``line_id``, ``event_id``) are removed with
-  streaming ``dropDuplicates``; its state lives in the query checkpoint, so an
-  id counts once also across a stop and restart.  No watermark is used,
-  because no row may be dropped for arriving late.
+* rows whose id (``line_id``, ``event_id``) was delivered before are left out.  The
+  ids seen are a table in the query checkpoint, so an id counts once also across a
+  stop and restart.  No watermark is used, because no row may be dropped for
+  arriving late.
 * each micro-batch writes a *mergeable partial* (sums and counts, new rows,
   quarantined lines) to ``<store>/<table>/batch_id=<k>``, overwriting that
   folder.  A batch replayed after a failure therefore replaces its own output
